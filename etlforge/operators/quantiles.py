@@ -16,14 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _eq_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float,
                    name: str, partitions: int | None = None) -> DataFrame:
     """``groups`` + ``name``: the ``q`` quantile of non-null ``value``,
@@ -46,10 +38,13 @@ def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float,
               .withColumn("__hi", F.ceil("__pos"))
               .drop("__c"))
     w_local = Window.partitionBy("__pid", *groups).orderBy("__v")
-    ranked = ranked.withColumn("__lr", F.row_number().over(w_local) - 1)
+    ranked = ranged.withColumn("__lr", F.row_number().over(w_local) - 1)
     c = counts.alias("c")
-    joined = ranked.alias("r").join(
-        c, _eq_null_safe(ranked.alias("r"), c, ["__pid", *groups]), "inner")
+    cond = None
+    for g in ["__pid", *groups]:
+        term = F.col(f"r.{g}").eqNullSafe(F.col(f"c.{g}"))
+        cond = term if cond is None else cond & term
+    joined = ranked.alias("r").join(c, cond, "inner")
     rank = F.col("r.__lr") + F.col("c.__off")
     picked = joined.where((rank == F.col("c.__lo")) | (rank == F.col("c.__hi"))).select(
         *[F.col(f"r.{g}").alias(g) for g in groups], F.col("r.__v").alias("__v"),
