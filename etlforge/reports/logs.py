@@ -264,10 +264,15 @@ SELECT log_id, logged_at, ingested_at, service, host, method, path, status_code,
 # ---------------------------------------------------------------- sessions and rankings
 
 def customer_request_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sessions of API activity per customer (pauses over 30 minutes split)."""
-    logs = unique_logs(spark, tables_dir).where(F.col("customer_id").isNotNull())
+    """Sessions of API activity per customer (pauses over 30 minutes split).
+
+    Re-shipped copies are skipped inside the sessionising window rather than
+    by a separate deduplication, which would shuffle every log row once more.
+    """
+    logs = table(spark, tables_dir, "app_logs").where(F.col("customer_id").isNotNull())
     sessions = gap_sessions(logs, "customer_id", "logged_at", SESSION_GAP_MICROS,
-                            counts={"n_errors": F.col("status_code") >= 500})
+                            counts={"n_errors": F.col("status_code") >= 500},
+                            copies_share="log_id")
     return sessions.select("customer_id", "session_start", "session_end",
                            F.col("n_rows").alias("n_requests"), "n_errors")
 

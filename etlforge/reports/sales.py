@@ -332,12 +332,14 @@ FROM t
 def store_channel_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per store with one column per sales channel.
 
-    The channel list is fixed, so the pivot is one aggregation pass with no
-    job to discover the distinct values.
+    The channel list is fixed, so the pivot is written as one conditional sum
+    per channel: a single hash aggregation, partial before the shuffle, with
+    no job to discover the distinct values.
     """
     txns = unique_txns(spark, tables_dir).where(F.col("store_id").isNotNull())
-    return txns.groupBy("store_id").pivot("channel", list(SALES_CHANNELS)).agg(
-        F.sum("sales_amount"))
+    return txns.groupBy("store_id").agg(*[
+        F.sum(F.when(F.col("channel") == ch, F.col("sales_amount"))).alias(ch)
+        for ch in SALES_CHANNELS])
 
 
 STORE_CHANNEL_PIVOT_SQL = """
