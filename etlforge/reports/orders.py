@@ -367,14 +367,22 @@ SELECT order_id, len(reasons) = 0 AS is_valid, reasons FROM f
 # ---------------------------------------------------------------- mixes and windows
 
 def segment_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of each payment method within each customer segment."""
-    orders = table(spark, tables_dir, "shop_orders").select("customer_id", "payment_method")
+    """Share of each payment method within each customer segment.
+
+    Orders are first counted per (customer, payment), so the join with the
+    customer table moves one row per pair instead of every order.
+    """
+    orders = table(spark, tables_dir, "shop_orders")
+    per_customer = orders.groupBy(
+        "customer_id",
+        F.coalesce(trim_lower(F.col("payment_method")), F.lit("unknown")).alias("payment"),
+    ).agg(F.count(F.lit(1)).alias("n"))
     shoppers = table(spark, tables_dir, "shoppers").select("customer_id", "customer_segment")
-    joined = orders.join(shoppers, "customer_id", "left")
+    joined = per_customer.join(shoppers, "customer_id", "left")
     counts = joined.groupBy(
         F.coalesce(trim_lower(F.col("customer_segment")), F.lit("unknown")).alias("segment"),
-        F.coalesce(trim_lower(F.col("payment_method")), F.lit("unknown")).alias("payment"),
-    ).agg(F.count(F.lit(1)).alias("n_orders"))
+        "payment",
+    ).agg(F.sum("n").alias("n_orders"))
     total = F.sum("n_orders").over(Window.partitionBy("segment"))
     return counts.withColumn("share", F.col("n_orders") / total)
 

@@ -267,7 +267,7 @@ def rolling_7day_store_revenue(spark: SparkSession, tables_dir: str) -> DataFram
         F.sum("sales_amount").alias("revenue"))
     w = (Window.partitionBy("store_id").orderBy(F.unix_date("transaction_date"))
          .rangeBetween(-6, 0))
-    return daily.withColumn("revenue_7d", F.sum("revenue").over(w))
+    return daily.withColumn("revenue_7d", F.sum("revenue").over(w).cast("decimal(22,2)"))
 
 
 ROLLING_7DAY_STORE_REVENUE_SQL = """

@@ -7,10 +7,10 @@ from __future__ import annotations
 import pytest
 
 from etlforge.plans import shipped
-from etlforge.reports import logs, orders, sales
+from etlforge.reports import expressions, logs, orders, sales
 from tests.oracle import assert_same, duck
 
-CASES = [(mod, name[:-4].lower()) for mod in (orders, sales, logs)
+CASES = [(mod, name[:-4].lower()) for mod in (orders, sales, logs, expressions)
          for name in dir(mod) if name.endswith("_SQL") and not name.startswith("_")]
 
 
@@ -86,3 +86,17 @@ def test_json_fields_decode_escaped_and_raw_text(spark, tmp_path):
                    3: (None, None, None, None), 4: (None, None, None, None)}
     items = sorted(tuple(r) for r in logs.log_body_items_explode(spark, str(folder)).collect())
     assert items == [(1, 1, 2)]
+
+
+def test_array_and_map_expressions(spark, tmp_path):
+    rows = [(1, "/api/v1/Cart/?x=1", "shop", "GET"), (2, "/", "shop", "post"),
+            (3, "//a//b?", "auth", "GET")]
+    folder = tmp_path / "t"
+    spark.createDataFrame(rows, "log_id long, path string, service string, method string") \
+        .write.parquet(str(folder / "app_logs.parquet"))
+    got = {r.log_id: r for r in expressions.expr_array_map(spark, str(folder)).collect()}
+    assert got[1].segments == ["api", "v1", "Cart"] and got[1].upper_segments == ["API", "V1", "CART"]
+    assert got[1].total_length == 9 and got[1].last_segment == "Cart"
+    assert got[2].segments == [] and got[2].n_segments == 0 and got[2].last_segment is None
+    assert got[3].segments == ["a", "b"] and got[3].summary == ("a", 2)
+    assert got[2].attributes == {"service": "shop", "method": "post"}
