@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from etlforge.functions.time import utc_midnight
 from etlforge.operators.dedupe import dedupe_by_key
-from etlforge.operators.merge import apply_changes
+from etlforge.operators.merge import latest_changes
 
 APP_LOGS_SCHEMA = (
     "log_id BIGINT, logged_at TIMESTAMP, ingested_at TIMESTAMP, service STRING, host STRING, "
@@ -195,27 +195,77 @@ def read_partitioned_table(spark: SparkSession, target: str, schema: str) -> Dat
 
 # ---------------------------------------------------------------- orders
 
-def start_order_changes(spark: SparkSession, source: str, changes_table: str,
-                        checkpoint: str, available_now: bool = True,
-                        max_files: int | None = None) -> StreamingQuery:
-    """Record the change feed as it lands: per micro-batch, the latest change
-    per order, written as partition ``batch_id=<n>`` of the change table."""
+ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "order_status", "total_amount",
+                 "payment_method", "updated_at")
+ORDER_VALUES = ("customer_id", "order_date", "order_status", "total_amount", "payment_method")
+
+
+def _order_bucket(order_id: F.Column, width: int) -> F.Column:
+    """Range buckets of order ids: changes mostly touch recent orders, so a
+    micro-batch rewrites few buckets."""
+    return F.floor(order_id / F.lit(width)).cast("long")
+
+
+def init_order_table(snapshot: DataFrame, target: str, bucket_width: int = 100_000) -> None:
+    """Write the starting order table: the snapshot, with no change applied.
+
+    Two hidden columns travel with each row: ``_seq``, the change that last
+    set it, and ``_deleted``, a tombstone that keeps an older change from
+    bringing a deleted order back.
+    """
+    (snapshot.select(*ORDER_COLUMNS, F.lit(None).cast("long").alias("_seq"),
+                     F.lit(False).alias("_deleted"),
+                     _order_bucket(F.col("order_id"), bucket_width).alias("bucket"))
+     .write.mode("overwrite").partitionBy("bucket").parquet(target))
+
+
+def merge_order_changes(batch: DataFrame, target: str, staging: str,
+                        bucket_width: int = 100_000) -> None:
+    """Merge one batch of changes into the order table.
+
+    Per order the change with the greatest ``change_seq`` is compared with
+    the row's ``_seq``; only a newer change replaces it.  Only the buckets
+    the batch touches are read (pruned at run time through the join on the
+    partition column) and rewritten; the merged buckets go to ``staging``
+    first and then replace their partitions.  Merging the same batch twice
+    gives the same table, so a replay after a failure is harmless.
+    """
+    spark = batch.sparkSession
+    latest = latest_changes(dedupe_by_key(batch, ["change_seq"]), "order_id", "change_seq") \
+        .withColumn("bucket", _order_bucket(F.col("order_id"), bucket_width))
+    touched = latest.select("bucket").distinct()
+    old = spark.read.parquet(target).join(F.broadcast(touched), "bucket", "left_semi")
+    o, c = old.alias("o"), latest.alias("c")
+    joined = o.join(c, F.col("o.order_id") == F.col("c.order_id"), "full")
+    newer = F.col("c.change_seq").isNotNull() & (
+        F.col("o._seq").isNull() | (F.col("c.change_seq") > F.col("o._seq")))
+    merged = joined.select(
+        F.coalesce(F.col("o.order_id"), F.col("c.order_id")).alias("order_id"),
+        *[F.when(newer, F.col(f"c.{v}")).otherwise(F.col(f"o.{v}")).alias(v)
+          for v in ORDER_VALUES],
+        F.when(newer, F.col("c.changed_at")).otherwise(F.col("o.updated_at")).alias("updated_at"),
+        F.when(newer, F.col("c.change_seq")).otherwise(F.col("o._seq")).alias("_seq"),
+        F.when(newer, F.col("c.op") == "delete").otherwise(F.col("o._deleted")).alias("_deleted"),
+        F.coalesce(F.col("o.bucket"), F.col("c.bucket")).alias("bucket"))
+    merged.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
+
+
+def start_order_merge(spark: SparkSession, source: str, target: str, checkpoint: str,
+                      available_now: bool = True, max_files: int | None = None,
+                      bucket_width: int = 100_000) -> StreamingQuery:
+    """Merge the change feed into the order table as it lands, one
+    micro-batch at a time.  ``init_order_table`` must have written the
+    starting table first."""
     changes = landed_files(spark, source, ORDER_UPDATES_SCHEMA, max_files)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = dedupe_by_key(batch, ["change_seq"])
-        latest.write.mode("overwrite").parquet(f"{changes_table}/batch_id={batch_id}")
+        merge_order_changes(batch, target, f"{target}-staging/batch_id={batch_id}", bucket_width)
 
     return _start(changes, checkpoint, available_now, batch_writer=write_batch)
 
 
-def current_orders(snapshot: DataFrame, changes_table_df: DataFrame) -> DataFrame:
-    """The order table as of the recorded changes: for each order the change
-    with the greatest ``change_seq`` wins, whichever batch brought it, so an
-    older change never overwrites a newer one and replays change nothing."""
-    changes = changes_table_df.drop("batch_id")
-    return apply_changes(snapshot, dedupe_by_key(changes, ["change_seq"]), key="order_id",
-                         seq="change_seq", op="op",
-                         value_columns=("customer_id", "order_date", "order_status",
-                                        "total_amount", "payment_method"),
-                         changed_at="changed_at", updated_at="updated_at")
+def read_order_table(spark: SparkSession, target: str) -> DataFrame:
+    """The current orders: tombstones and hidden columns removed."""
+    return spark.read.parquet(target).where(~F.col("_deleted")).select(*ORDER_COLUMNS)

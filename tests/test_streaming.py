@@ -89,7 +89,7 @@ def test_incremental_load_inserts_each_transaction_once(spark, tmp_path):
 
 
 def test_order_changes_latest_wins_across_batches(spark, tmp_path):
-    land, changes, ckpt = str(tmp_path / "in"), str(tmp_path / "ch"), str(tmp_path / "ck")
+    land, table, ckpt = str(tmp_path / "in"), str(tmp_path / "orders"), str(tmp_path / "ck")
     snap = spark.createDataFrame(
         [(1, 10, dt.date(2024, 1, 1), "PAID", decimal.Decimal("5.00"), "card", T0),
          (2, 20, dt.date(2024, 1, 2), "PAID", decimal.Decimal("6.00"), "cash", T0)],
@@ -101,13 +101,18 @@ def test_order_changes_latest_wins_across_batches(spark, tmp_path):
                 dt.date(2024, 1, 1) if status else None, status,
                 decimal.Decimal("7.00") if status else None, "card" if status else None)
 
+    jobs.init_order_table(snap, table, bucket_width=2)
     _land(spark, [change(5, 1, "update", "SHIPPED"), change(6, 2, "delete")], land,
           jobs.ORDER_UPDATES_SCHEMA)
-    _run(jobs.start_order_changes(spark, land, changes, ckpt))
+    _run(jobs.start_order_merge(spark, land, table, ckpt, bucket_width=2))
     # an older change arrives later, delivered twice; it must not win
     _land(spark, [change(3, 1, "update", "PENDING"), change(3, 1, "update", "PENDING"),
                   change(7, 3, "insert", "PAID")], land, jobs.ORDER_UPDATES_SCHEMA)
-    _run(jobs.start_order_changes(spark, land, changes, ckpt))
-    current = jobs.current_orders(snap, spark.read.parquet(changes))
-    got = {r.order_id: r.order_status for r in current.collect()}
+    _run(jobs.start_order_merge(spark, land, table, ckpt, bucket_width=2))
+    got = {r.order_id: r.order_status for r in jobs.read_order_table(spark, table).collect()}
     assert got == {1: "SHIPPED", 3: "PAID"}
+    # replaying the last batch's changes (as after a failure) changes nothing
+    replay = spark.read.parquet(land).where("change_seq IN (3, 7)")
+    jobs.merge_order_changes(replay, table, str(tmp_path / "staging-replay"), bucket_width=2)
+    again = {r.order_id: r.order_status for r in jobs.read_order_table(spark, table).collect()}
+    assert again == got
