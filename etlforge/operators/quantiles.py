@@ -6,6 +6,10 @@ partition and group) give each partition's rank offset; ranks inside a
 partition come from a window over that partition's share of the group only.
 The two rows around the wanted rank are then interpolated linearly, as SQL's
 ``percentile_cont`` / Spark's ``percentile`` do.
+
+The ranked rows are written once to a table in the shared folder before the
+offsets are joined back, so offsets and local ranks always come from the
+same partitioning, even if a stage is recomputed after a lost executor.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from etlforge.session import scratch_path
+
 
 def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float,
                    name: str, partitions: int | None = None) -> DataFrame:
@@ -27,8 +33,14 @@ def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float,
         F.col("__v").isNotNull())
     ranged = vals.repartitionByRange(n_parts, *groups, "__v").withColumn(
         "__pid", F.spark_partition_id())
+    w_part = Window.partitionBy("__pid", *groups)
+    local = (ranged.withColumn("__lr", F.row_number().over(w_part.orderBy("__v")) - 1)
+             .withColumn("__c", F.count(F.lit(1)).over(w_part)))
+    path = scratch_path(spark, "quantile-ranks")
+    local.write.mode("overwrite").parquet(path)
+    ranked = spark.read.parquet(path)
 
-    counts = ranged.groupBy("__pid", *groups).agg(F.count(F.lit(1)).alias("__c"))
+    counts = ranked.groupBy("__pid", *groups).agg(F.max("__c").alias("__c"))
     w_g = Window.partitionBy(*groups)
     w_before = w_g.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     counts = (counts.withColumn("__off", F.coalesce(F.sum("__c").over(w_before), F.lit(0)))
@@ -37,8 +49,6 @@ def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float,
               .withColumn("__lo", F.floor("__pos"))
               .withColumn("__hi", F.ceil("__pos"))
               .drop("__c"))
-    w_local = Window.partitionBy("__pid", *groups).orderBy("__v")
-    ranked = ranged.withColumn("__lr", F.row_number().over(w_local) - 1)
     c = counts.alias("c")
     cond = None
     for g in ["__pid", *groups]:
