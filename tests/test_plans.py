@@ -4,8 +4,12 @@ partition folders are pruned, and aggregation is partial before the shuffle."""
 from __future__ import annotations
 
 import os
+import re
+
+from pyspark.sql import functions as F
 
 from etlforge.plans.job import build
+from etlforge.plans.shipped import monthly_segment_report_job
 
 
 def plan_text(df) -> str:
@@ -31,6 +35,29 @@ def test_partition_folders_are_pruned(spark, tmp_path):
     assert [r.v for r in out.collect()] == [2]
 
 
+def _normalised_plan(df) -> str:
+    return re.sub(r"#\d+L?", "", df._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_job_plan_equals_hand_written_dataframe_calls(spark, sf_small):
+    orders = {"type": "parquet", "path": os.path.join(sf_small, "shop_orders.parquet")}
+    customers = {"type": "parquet", "path": os.path.join(sf_small, "shoppers.parquet")}
+    engine = build(spark, monthly_segment_report_job(orders, customers, {}))
+    o = spark.read.parquet(orders["path"])
+    c = spark.read.parquet(customers["path"])
+    h = (o.filter("order_date >= '2023-01-01' AND order_status != 'CANCELLED'")
+         .select("order_id", "customer_id", "order_date", "total_amount", "payment_method")
+         .withColumnRenamed("customer_id", "cust_id").withColumnRenamed("order_date", "date")
+         .withColumnRenamed("order_id", "id")
+         .withColumn("order_month", F.expr("date_format(date, 'yyyy-MM')")))
+    h = h.join(c, h["cust_id"] == c["customer_id"], "left").select(
+        "id", "cust_id", "date", "total_amount", "payment_method", "order_month",
+        "customer_name", "customer_segment")
+    h = h.groupBy("order_month", "customer_segment", "payment_method").agg(
+        F.sum("total_amount").alias("total_amount_sum"), F.count("id").alias("id_count"))
+    assert _normalised_plan(engine) == _normalised_plan(h)
+
+
 def test_grouping_is_partial_before_the_shuffle(spark, sf_small):
     job = {"source": {"type": "parquet", "path": os.path.join(sf_small, "store_txns.parquet")},
            "transforms": [{"type": "groupby_agg", "groupby_cols": ["store_id"],
