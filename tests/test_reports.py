@@ -40,8 +40,7 @@ def test_approximate_distinct_counts(spark, sf_mid):
         assert abs(got[day] - n) <= (2 if n < 100 else 0.1 * n)
     weekly = dict(con.execute(
         "SELECT CAST(date_trunc('week', CAST(logged_at AS DATE)) AS DATE), "
-        "count(DISTINCT customer_id) FROM app_logs WHERE customer_id IS NOT NULL "
-        "GROUP BY 1").fetchall())
+        "count(DISTINCT customer_id) FROM app_logs GROUP BY 1").fetchall())
     got = {r.week_start: r.approx_customers
            for r in logs.weekly_distinct_customers_sketch(spark, sf_mid).collect()}
     assert got.keys() == weekly.keys()
