@@ -229,6 +229,18 @@ def log_body_json_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.try_variant_get(resp, "$.code", "int").alias("error_code"))
 
 
+LOG_BODY_JSON_FIELDS_SQL = """
+WITH l AS (SELECT log_id, try_cast(request_body AS JSON) AS rq,
+                  try_cast(response_body AS JSON) AS rs FROM app_logs)
+SELECT log_id, json_extract_string(rq, '$.request_id') AS request_id,
+       CASE WHEN json_type(rq, '$.items') = 'ARRAY'
+            THEN CAST(json_array_length(rq, '$.items') AS INTEGER) END AS n_items,
+       json_extract_string(rq, '$.contact') AS contact,
+       TRY_CAST(json_extract(rs, '$.code') AS INTEGER) AS error_code
+FROM l
+"""
+
+
 def log_body_items_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per element of each request body's ``items`` array."""
     logs = table(spark, tables_dir, "app_logs").where(F.col("request_body").isNotNull())

@@ -116,3 +116,16 @@ def test_order_changes_latest_wins_across_batches(spark, tmp_path):
     jobs.merge_order_changes(replay, table, str(tmp_path / "staging-replay"), bucket_width=2)
     again = {r.order_id: r.order_status for r in jobs.read_order_table(spark, table).collect()}
     assert again == got
+
+
+def test_hourly_revenue_drops_rows_landing_too_late(spark, tmp_path):
+    land, out, ckpt = str(tmp_path / "in"), str(tmp_path / "o"), str(tmp_path / "c")
+    _land(spark, [_txn(1, "10.00", day=5), _txn(2, "5.00", day=5), _txn(2, "5.00", day=5)],
+          land, jobs.STORE_TXNS_SCHEMA)
+    _run(jobs.start_hourly_revenue(spark, land, out, ckpt, lateness="1 day"))
+    # day 1 lands after day 5 was seen: more than a day late, so it is dropped;
+    # day 9 moves the watermark past day 5, whose hour is then written once
+    _land(spark, [_txn(3, "7.00", day=1), _txn(4, "1.00", day=9)], land, jobs.STORE_TXNS_SCHEMA)
+    _run(jobs.start_hourly_revenue(spark, land, out, ckpt, lateness="1 day"))
+    got = sorted((r.window_start, r.revenue, r.n_txns) for r in spark.read.parquet(out).collect())
+    assert got == [(dt.datetime(2024, 6, 5), decimal.Decimal("15.00"), 2)]
