@@ -208,16 +208,18 @@ def product_price_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean realised unit price per product against its list price."""
     txns = unique_txns(spark, tables_dir).where(
         (F.col("quantity") > 0) & F.col("sales_amount").isNotNull())
+    # unit prices are averaged as decimals: exact, so the result does not
+    # depend on the order in which partitions are combined
+    unit = F.col("sales_amount") / F.col("quantity").cast("decimal(10,0)")
     per_product = txns.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("n_txns"),
-        F.avg(F.col("sales_amount").cast("double") / F.col("quantity")).alias("avg_unit_price"))
+        F.count(F.lit(1)).alias("n_txns"), F.avg(unit).alias("__avg"))
     products = table(spark, tables_dir, "products").where(
         F.col("list_price").isNotNull() & (F.col("list_price") > 0)).select(
         "product_id", "list_price")
     joined = per_product.join(products, "product_id")
-    lp = F.col("list_price").cast("double")
-    return joined.select("product_id", "n_txns", "avg_unit_price", "list_price",
-                         ((F.col("avg_unit_price") - lp) / lp * 100).alias("deviation_pct"))
+    deviation = (F.col("__avg") - F.col("list_price")) / F.col("list_price") * 100
+    return joined.select("product_id", "n_txns", F.col("__avg").cast("double").alias("avg_unit_price"),
+                         "list_price", deviation.cast("double").alias("deviation_pct"))
 
 
 PRODUCT_PRICE_DEVIATION_SQL = """
