@@ -219,6 +219,21 @@ def closure(rows):
     return out
 
 
+def run_order(rows):
+    depths = {n: d for n, d, _ in depth(rows)}
+    per_spec = {}
+    for sid, text in rows:
+        eps = endpoints(load(text))
+        tgt = [dataset(e) for r, _, e in eps if r == "target"]
+        if not tgt or tgt[0] is None:
+            continue
+        ins = [dataset(e) for r, _, e in eps if r != "target" and dataset(e)]
+        if ins:
+            ds = [depths[i] for i in ins]
+            per_spec[sid] = (tgt[0], None if any(d is None for d in ds) else 1 + max(ds))
+    return {(sid, t, w) for sid, (t, w) in per_spec.items()}
+
+
 def depth(rows):
     es = edges(rows)
     nodes = {a for a, _ in es} | {b for _, b in es}
