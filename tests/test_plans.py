@@ -3,6 +3,8 @@ partition folders are pruned, and aggregation is partial before the shuffle."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import re
 
@@ -12,8 +14,16 @@ from etlforge.plans.job import build
 from etlforge.plans.shipped import monthly_segment_report_job
 
 
+def _explain(df, mode: str) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
+
+
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    return _explain(df, "formatted")
 
 
 def test_filter_and_select_reach_the_scan(spark, sf_small):
@@ -36,7 +46,10 @@ def test_partition_folders_are_pruned(spark, tmp_path):
 
 
 def _normalised_plan(df) -> str:
-    return re.sub(r"#\d+L?", "", df._jdf.queryExecution().optimizedPlan().toString())
+    """The optimized logical plan without expression ids."""
+    text = _explain(df, "extended")
+    optimized = text.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    return re.sub(r"#\d+L?", "", optimized)
 
 
 def test_job_plan_equals_hand_written_dataframe_calls(spark, sf_small):
@@ -62,7 +75,5 @@ def test_grouping_is_partial_before_the_shuffle(spark, sf_small):
     job = {"source": {"type": "parquet", "path": os.path.join(sf_small, "store_txns.parquet")},
            "transforms": [{"type": "groupby_agg", "groupby_cols": ["store_id"],
                            "aggregations": {"sales_amount": "sum"}}]}
-    df = build(spark, job)
-    df.collect()
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = plan_text(build(spark, job))
     assert text.count("HashAggregate") >= 2 and "partial_sum" in text
