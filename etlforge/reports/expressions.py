@@ -46,22 +46,24 @@ GROUP BY l.service
 
 
 def agg_collect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per store: every product sold (with repeats) and the distinct channels,
-    both sorted, as gathered by ``collect_list`` and ``array_agg``."""
+    """Per product: the channels and currency codes it sells in, as stored,
+    each sorted.  Both sets are bounded by the few values a column holds, so
+    a product with a third of all sales still gathers only a handful of
+    values (``collect_set`` also combines partially before the shuffle)."""
     return build(spark, _job(
         tables_dir, "store_txns",
-        {"type": "groupby_agg", "groupby_cols": ["store_id"],
-         "aggregations": {"product_id": "collect_list", "channel": "collect_set"}},
-        {"type": "add_column", "name": "product_id_collect_list",
-         "expression": "array_sort(product_id_collect_list)"},
+        {"type": "groupby_agg", "groupby_cols": ["product_id"],
+         "aggregations": {"channel": "collect_set", "currency": "collect_set"}},
         {"type": "add_column", "name": "channel_collect_set",
-         "expression": "array_sort(channel_collect_set)"}))
+         "expression": "array_sort(channel_collect_set)"},
+        {"type": "add_column", "name": "currency_collect_set",
+         "expression": "array_sort(currency_collect_set)"}))
 
 
 AGG_COLLECT_SQL = """
-SELECT store_id, list_sort(list(product_id)) AS product_id_collect_list,
-       list_sort(list_distinct(list(channel))) AS channel_collect_set
-FROM store_txns GROUP BY store_id
+SELECT product_id, coalesce(list_sort(list_distinct(list(channel))), []) AS channel_collect_set,
+       coalesce(list_sort(list_distinct(list(currency))), []) AS currency_collect_set
+FROM store_txns GROUP BY product_id
 """
 
 
