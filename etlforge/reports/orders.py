@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from etlforge.functions.text import squash_spaces, trim_lower, trim_upper
-from etlforge.functions.time import month_text
 from etlforge.operators import steps as st
 from etlforge.operators.dedupe import dedupe_by_key
 from etlforge.operators.merge import apply_changes
@@ -343,7 +342,7 @@ def order_quality_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine folder; the result lists every order's verdict.
     """
     root = scratch_path(spark, "order_quality")
-    clean, quarantine = write_split(order_quality_flags(spark, tables_dir), root)
+    write_split(order_quality_flags(spark, tables_dir), root)
     return spark.read.parquet(root).select(
         "order_id", F.col("is_valid").cast("boolean").alias("is_valid"), "reasons")
 
