@@ -3,7 +3,9 @@
 Rows are first cut into fixed time buckets per key and sessionised inside
 each (key, bucket); the resulting segments, at most a few per bucket, are
 then joined across bucket edges.  A key with a third of all rows is spread
-over its buckets instead of landing in one task.
+over its buckets instead of landing in one task.  Narrow buckets bound what
+one task holds of a busy key; the price is more segment rows for keys with
+sparse activity, which the second, much narrower pass absorbs.
 """
 
 from __future__ import annotations
@@ -13,12 +15,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from etlforge.functions.time import MICROS_PER_HOUR
+from etlforge.functions.time import MICROS_PER_MINUTE
 
 
 def gap_sessions(df: DataFrame, key: str, ts: str, gap_micros: int,
                  counts: Mapping[str, Column] | None = None,
-                 bucket_micros: int = MICROS_PER_HOUR,
+                 bucket_micros: int = 5 * MICROS_PER_MINUTE,
                  copies_share: str | None = None) -> DataFrame:
     """One row per session: ``key``, ``session_start``, ``session_end``,
     ``n_rows`` and, for each ``name: condition`` in ``counts``, the number of

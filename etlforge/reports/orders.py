@@ -422,15 +422,17 @@ QUALIFY row_number() OVER (PARTITION BY customer_id
 def customer_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running spend, position and days since the previous order, per customer.
 
-    The scan is bucketed by order month, so one customer with a third of all
-    orders is spread across one task per month.
+    The scan is bucketed by (order date, range of 2^20 order ids).  The
+    bucket never decreases along (order_date, order_id), and since order ids
+    are unique no bucket holds more than 2^20 rows, however many orders one
+    customer has.
     """
     orders = table(spark, tables_dir, "shop_orders").where(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     ).select("order_id", "customer_id", "order_date", "total_amount")
-    month_index = F.year("order_date") * 12 + F.month("order_date")
+    bucket = F.struct(F.col("order_date"), F.floor(F.col("order_id") / F.lit(1 << 20)))
     scanned = ordered_scan(orders, keys=["customer_id"], order=["order_date", "order_id"],
-                           bucket=month_index, carry=["order_date"],
+                           bucket=bucket, carry=["order_date"],
                            running_sums=["total_amount"])
     return scanned.select(
         "order_id", "customer_id", F.col("seq").alias("order_seq"),
