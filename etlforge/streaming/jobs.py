@@ -49,6 +49,15 @@ def landed_files(spark: SparkSession, folder: str, schema: str,
     return reader.load(folder)
 
 
+def touched_buckets(df: DataFrame, column: str) -> list:
+    """The distinct partition keys a micro-batch touches.
+
+    Only these keys come back to the driver (a short list of numbers, not
+    rows), so that reading the existing table prunes every other partition.
+    """
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
 def _start(stream: DataFrame, checkpoint: str, available_now: bool, mode: str = "append",
            target: str | None = None, batch_writer=None, name: str | None = None
            ) -> StreamingQuery:
@@ -152,17 +161,26 @@ def start_hourly_revenue(spark: SparkSession, source: str, target: str, checkpoi
 REQUIRED_TXN_COLUMNS = ("transaction_id", "product_id", "quantity", "channel", "loaded_at")
 
 
+TXN_ID_BUCKET = 1 << 20
+
+
 def start_store_txns_load(spark: SparkSession, source: str, target: str, rejects: str,
                           checkpoint: str, available_now: bool = True,
                           max_files: int | None = None) -> StreamingQuery:
     """Insert newly landed sales into the clean table, each transaction once.
 
-    Each micro-batch is deduplicated, then anti-joined with the rows written
-    by earlier batches, and written as partition ``batch_id=<n>``: a replayed
-    batch overwrites its own partition and sees only earlier ones.  Files
-    whose rows lack columns the declared schema requires are rejected as a
-    whole and listed in ``rejects``.
+    The table is partitioned by ranges of 2^20 transaction ids and by
+    micro-batch.  Each batch is deduplicated, then anti-joined with the rows
+    of earlier batches in the id ranges it touches only (pruned by partition
+    key), so a batch's cost does not grow with the table.  New rows go to a staging folder and then replace
+    the batch's own partitions: a replayed batch rewrites exactly its own
+    rows and sees only earlier batches.  Files whose rows lack columns the
+    declared schema requires are rejected as a whole and listed in
+    ``rejects``.
     """
+    table_schema = f"{STORE_TXNS_SCHEMA}, id_bucket BIGINT, batch_id BIGINT"
+    spark.createDataFrame([], table_schema).write.mode("append").partitionBy(
+        "id_bucket", "batch_id").parquet(target)
     txns = landed_files(spark, source, STORE_TXNS_SCHEMA, max_files).withColumn(
         "source_file", F.col("_metadata.file_path"))
 
@@ -175,20 +193,26 @@ def start_store_txns_load(spark: SparkSession, source: str, target: str, rejects
         (bad_files.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .parquet(f"{rejects}/batch_id={batch_id}"))
         good = batch.join(bad_files, "source_file", "left_anti").drop("source_file")
-        fresh = dedupe_by_key(good, ["transaction_id"])
-        try:
-            earlier = session.read.parquet(target).where(F.col("batch_id") < batch_id)
-            fresh = fresh.join(earlier.select("transaction_id"), "transaction_id", "left_anti")
-        except Exception as exc:  # no earlier batch has been written yet
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        fresh.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        fresh = dedupe_by_key(good, ["transaction_id"]).withColumn(
+            "id_bucket", F.floor(F.col("transaction_id") / F.lit(TXN_ID_BUCKET)))
+        earlier = (session.read.schema(table_schema).parquet(target)
+                   .where((F.col("batch_id") < batch_id)
+                          & F.col("id_bucket").isin(touched_buckets(fresh, "id_bucket")))
+                   .select("id_bucket", "transaction_id"))
+        fresh = fresh.join(earlier, ["id_bucket", "transaction_id"], "left_anti")
+        staging = f"{target}-staging/batch_id={batch_id}"
+        fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
+            "overwrite").parquet(staging)
+        (session.read.parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket", "batch_id")
+         .parquet(target))
 
     return _start(txns, checkpoint, available_now, batch_writer=write_batch)
 
 
 def read_partitioned_table(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """A table written by ``foreachBatch`` partitions, without the batch id."""
+    """A table written by ``foreachBatch`` partitions, with only the columns
+    of ``schema`` (partition columns dropped)."""
     cols = [c.strip().split(" ")[0] for c in re.split(r",(?![^()]*\))", schema)]
     return spark.read.parquet(target).select(*cols)
 
@@ -225,16 +249,16 @@ def merge_order_changes(batch: DataFrame, target: str, staging: str,
 
     Per order the change with the greatest ``change_seq`` is compared with
     the row's ``_seq``; only a newer change replaces it.  Only the buckets
-    the batch touches are read (pruned at run time through the join on the
-    partition column) and rewritten; the merged buckets go to ``staging``
-    first and then replace their partitions.  Merging the same batch twice
-    gives the same table, so a replay after a failure is harmless.
+    the batch touches are read (pruned by partition key) and rewritten; the
+    merged buckets go to ``staging`` first and then replace their
+    partitions.  Merging the same batch twice gives the same table, so a
+    replay after a failure is harmless.
     """
     spark = batch.sparkSession
     latest = latest_changes(dedupe_by_key(batch, ["change_seq"]), "order_id", "change_seq") \
         .withColumn("bucket", _order_bucket(F.col("order_id"), bucket_width))
-    touched = latest.select("bucket").distinct()
-    old = spark.read.parquet(target).join(F.broadcast(touched), "bucket", "left_semi")
+    old = spark.read.parquet(target).where(
+        F.col("bucket").isin(touched_buckets(latest, "bucket")))
     o, c = old.alias("o"), latest.alias("c")
     joined = o.join(c, F.col("o.order_id") == F.col("c.order_id"), "full")
     newer = F.col("c.change_seq").isNotNull() & (
