@@ -106,11 +106,13 @@ def equi_join(left: DataFrame, right: DataFrame, left_columns: Sequence[str],
     how = join_type(how)
     lhs, rhs = left.alias("__l"), right.alias("__r")
 
+    # a top-level column is quoted as a whole; other names (such as ``s.x``)
+    # are left to Spark, which resolves them as nested fields
     def lcol(c: str) -> Column:
-        return F.col(f"__l.{_quote(c)}")
+        return F.col(f"__l.{_quote(c)}" if c in left.columns else f"__l.{c}")
 
     def rcol(c: str) -> Column:
-        return F.col(f"__r.{_quote(c)}")
+        return F.col(f"__r.{_quote(c)}" if c in right.columns else f"__r.{c}")
 
     cond = None
     for lc, rc in zip(left_columns, right_columns):

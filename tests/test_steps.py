@@ -102,6 +102,13 @@ def test_join_keys_with_different_names_are_both_kept(spark, folder):
     assert "cust_id" in df.columns and "customer_id" in df.columns
 
 
+def test_join_on_nested_and_dotted_names(spark):
+    left = spark.createDataFrame([((1,), "a"), ((2,), "b")], "s struct<x: int>, v string")
+    right = spark.createDataFrame([(1, "one")], "`k.id` int, w string")
+    out = st.equi_join(left, right, ["s.x"], ["k.id"], "inner")
+    assert [(r.v, r.w) for r in out.collect()] == [("a", "one")]
+
+
 def test_filtered_sales_load(spark, folder, tmp_path):
     target = {"type": "parquet", "path": str(tmp_path / "t")}
     out = jb.run(spark, filtered_sales_load_job(ep(folder, "sales"), target))
