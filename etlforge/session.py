@@ -7,7 +7,6 @@ convenience for scripts and tests on one machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,16 +67,3 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder, for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def as_local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open the path."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def is_local_uri(uri: str) -> bool:
-    return uri.startswith("file:") or "://" not in uri and os.path.isabs(uri)

@@ -39,8 +39,3 @@ def write(df: DataFrame, endpoint: dict, where: str = "target") -> None:
          .parquet(str(endpoint["path"])))
     else:
         df.write.format("jdbc").options(**ep.jdbc_options(endpoint)).mode("overwrite").save()
-
-
-def parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a folder holding ``<name>.parquet`` files or folders."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
