@@ -1,0 +1 @@
+"""Column functions: aggregates by name, text, JSON and UTC calendar helpers."""

@@ -1,0 +1 @@
+"""DataFrame operators: the job steps and skew-safe building blocks."""

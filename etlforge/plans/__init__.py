@@ -1,0 +1 @@
+"""Jobs as plans: checking, building and running jobs, and analysing specs."""

@@ -1,0 +1 @@
+"""Reports over the order, sales, log and job-specification tables."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the log, sales and order jobs."""
