@@ -11,7 +11,8 @@ import re
 from pyspark.sql import functions as F
 
 from etlforge.plans.job import build
-from etlforge.plans.shipped import monthly_segment_report_job
+from etlforge.plans.shipped import (error_log_extract_job, filtered_sales_load_job,
+                                    monthly_segment_report_job)
 
 
 def _explain(df, mode: str) -> str:
@@ -71,6 +72,22 @@ def test_job_plan_equals_hand_written_dataframe_calls(spark, sf_small):
     assert _normalised_plan(engine) == _normalised_plan(h)
 
 
+def test_other_shipped_jobs_plan_like_hand_written_calls(spark, sf_small):
+    sales = {"type": "parquet", "path": os.path.join(sf_small, "store_txns.parquet")}
+    logs = {"type": "parquet", "path": os.path.join(sf_small, "app_logs.parquet")}
+    s = spark.read.parquet(sales["path"])
+    hand_sales = s.filter("sales_amount > 100").select(
+        "transaction_id", "product_id", "sales_amount", "transaction_date")
+    assert _normalised_plan(build(spark, filtered_sales_load_job(sales, {}))) == \
+        _normalised_plan(hand_sales)
+    lg = spark.read.parquet(logs["path"])
+    hand_logs = (lg.filter("status_code >= 400")
+                 .withColumn("is_error", F.expr("status_code >= 500"))
+                 .drop("request_body", "response_body"))
+    assert _normalised_plan(build(spark, error_log_extract_job(logs, {}))) == \
+        _normalised_plan(hand_logs)
+
+
 def test_grouping_is_partial_before_the_shuffle(spark, sf_small):
     job = {"source": {"type": "parquet", "path": os.path.join(sf_small, "store_txns.parquet")},
            "transforms": [{"type": "groupby_agg", "groupby_cols": ["store_id"],
