@@ -56,3 +56,83 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str, seq: str,
             out.append(F.col(f"s.{col}").alias(col))
     deleted = changed & (F.col(f"c.{op}") == F.lit(delete_op))
     return joined.where(~deleted).select(*out)
+
+
+# ---------------------------------------------------------------- a merged table
+
+def touched_keys(df: DataFrame, column: str) -> list:
+    """The distinct partition keys a batch of changes touches.
+
+    Only these keys come back to the driver (a short list of numbers, not
+    rows), so that reading the existing table prunes every other partition.
+    """
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def _bucket(key_col, width: int):
+    return F.floor(key_col / F.lit(width)).cast("long")
+
+
+def init_merged_table(snapshot: DataFrame, target: str, key: str,
+                      bucket_width: int = 100_000) -> None:
+    """Write the starting table a change feed is merged into.
+
+    Rows are partitioned by ranges of ``key`` (changes mostly touch recent
+    keys, so a batch rewrites few partitions) and carry two hidden columns:
+    ``_seq``, the change that last set the row, and ``_deleted``, a tombstone
+    that keeps an older change from bringing a deleted row back.
+    """
+    (snapshot.select(*snapshot.columns, F.lit(None).cast("long").alias("_seq"),
+                     F.lit(False).alias("_deleted"),
+                     _bucket(F.col(key), bucket_width).alias("bucket"))
+     .write.mode("overwrite").partitionBy("bucket").parquet(target))
+
+
+def merge_into_table(changes: DataFrame, target: str, staging: str, key: str, seq: str,
+                     op: str, value_columns: Sequence[str], changed_at: str,
+                     updated_at: str, bucket_width: int = 100_000,
+                     delete_op: str = "delete") -> None:
+    """Merge a batch of changes into a table written by ``init_merged_table``.
+
+    Per key the change with the greatest ``seq`` is compared with the row's
+    ``_seq``; only a newer change replaces it (a delete leaves a tombstone).
+    Only the partitions the batch touches are read and rewritten: the merged
+    partitions go to ``staging`` first and then replace their partitions in
+    ``target``.  Merging the same changes twice gives the same table, so a
+    replay after a failure is harmless.
+    """
+    spark = changes.sparkSession
+    latest = latest_changes(changes.dropDuplicates([seq]), key, seq).withColumn(
+        "bucket", _bucket(F.col(key), bucket_width))
+    old = spark.read.parquet(target).where(F.col("bucket").isin(touched_keys(latest, "bucket")))
+    table_columns = [c for c in old.columns if c not in ("_seq", "_deleted", "bucket")]
+    o, c = old.alias("o"), latest.alias("c")
+    joined = o.join(c, F.col(f"o.{key}") == F.col(f"c.{key}"), "full")
+    newer = F.col(f"c.{seq}").isNotNull() & (
+        F.col("o._seq").isNull() | (F.col(f"c.{seq}") > F.col("o._seq")))
+    out = []
+    for col in table_columns:
+        if col == key:
+            out.append(F.coalesce(F.col(f"o.{key}"), F.col(f"c.{key}")).alias(key))
+        elif col in value_columns:
+            out.append(F.when(newer, F.col(f"c.{col}")).otherwise(F.col(f"o.{col}")).alias(col))
+        elif col == updated_at:
+            out.append(F.when(newer, F.col(f"c.{changed_at}")).otherwise(F.col(f"o.{col}"))
+                       .alias(col))
+        else:
+            out.append(F.col(f"o.{col}").alias(col))
+    merged = joined.select(
+        *out,
+        F.when(newer, F.col(f"c.{seq}")).otherwise(F.col("o._seq")).alias("_seq"),
+        F.when(newer, F.col(f"c.{op}") == delete_op).otherwise(F.col("o._deleted"))
+        .alias("_deleted"),
+        F.coalesce(F.col("o.bucket"), F.col("c.bucket")).alias("bucket"))
+    merged.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
+
+
+def read_merged_table(spark, target: str) -> DataFrame:
+    """The table's current rows: tombstones and hidden columns removed."""
+    df = spark.read.parquet(target)
+    return df.where(~F.col("_deleted")).drop("_seq", "_deleted", "bucket")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from etlforge.functions.text import squash_spaces, trim_lower, trim_upper
 from etlforge.operators import steps as st
 from etlforge.operators.dedupe import dedupe_by_key
-from etlforge.operators.merge import apply_changes
+from etlforge.operators.merge import (apply_changes, init_merged_table, merge_into_table,
+                                      read_merged_table)
 from etlforge.operators.quality import with_reasons, write_split
 from etlforge.operators.sequences import ordered_scan
 from etlforge.plans.job import build
@@ -267,12 +268,21 @@ def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_order_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the change feed into the snapshot and write the current table.
+    """Merge the change feed into the order table: updates, inserts and
+    deletes, the latest change per order winning.
 
-    The result depends only on the inputs (latest change per order wins), so
-    a rerun or a restart rewrites the same table.
+    The table starts as the snapshot and the changes are merged into it,
+    rewriting only the order-id ranges they touch.  Each row remembers the
+    change that set it, so merging the same changes again, or again after a
+    stop, leaves the table as it is.
     """
-    return materialise(spark, current_orders(spark, tables_dir), "current_orders")
+    target = scratch_path(spark, "order_table")
+    init_merged_table(table(spark, tables_dir, "shop_orders"), target, "order_id")
+    merge_into_table(table(spark, tables_dir, "order_updates"), target, f"{target}-staging",
+                     key="order_id", seq="change_seq", op="op",
+                     value_columns=ORDER_VALUE_COLUMNS, changed_at="changed_at",
+                     updated_at="updated_at")
+    return read_merged_table(spark, target)
 
 
 APPLY_ORDER_UPDATES_SQL = """

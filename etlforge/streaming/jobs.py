@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from etlforge.functions.time import utc_midnight
 from etlforge.operators.dedupe import dedupe_by_key
-from etlforge.operators.merge import latest_changes
+from etlforge.operators.merge import (init_merged_table, merge_into_table,
+                                      read_merged_table, touched_keys)
 
 APP_LOGS_SCHEMA = (
     "log_id BIGINT, logged_at TIMESTAMP, ingested_at TIMESTAMP, service STRING, host STRING, "
@@ -49,15 +50,6 @@ def landed_files(spark: SparkSession, folder: str, schema: str,
     return reader.load(folder)
 
 
-def touched_buckets(df: DataFrame, column: str) -> list:
-    """The distinct partition keys a micro-batch touches.
-
-    Only these keys come back to the driver (a short list of numbers, not
-    rows), so that reading the existing table prunes every other partition.
-    """
-    return [r[0] for r in df.select(column).distinct().collect()]
-
-
 def _start(stream: DataFrame, checkpoint: str, available_now: bool, mode: str = "append",
            target: str | None = None, batch_writer=None, name: str | None = None
            ) -> StreamingQuery:
@@ -197,7 +189,7 @@ def start_store_txns_load(spark: SparkSession, source: str, target: str, rejects
             "id_bucket", F.floor(F.col("transaction_id") / F.lit(TXN_ID_BUCKET)))
         earlier = (session.read.schema(table_schema).parquet(target)
                    .where((F.col("batch_id") < batch_id)
-                          & F.col("id_bucket").isin(touched_buckets(fresh, "id_bucket")))
+                          & F.col("id_bucket").isin(touched_keys(fresh, "id_bucket")))
                    .select("id_bucket", "transaction_id"))
         fresh = fresh.join(earlier, ["id_bucket", "transaction_id"], "left_anti")
         staging = f"{target}-staging/batch_id={batch_id}"
@@ -224,56 +216,18 @@ ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "order_status", "total
 ORDER_VALUES = ("customer_id", "order_date", "order_status", "total_amount", "payment_method")
 
 
-def _order_bucket(order_id: F.Column, width: int) -> F.Column:
-    """Range buckets of order ids: changes mostly touch recent orders, so a
-    micro-batch rewrites few buckets."""
-    return F.floor(order_id / F.lit(width)).cast("long")
-
-
 def init_order_table(snapshot: DataFrame, target: str, bucket_width: int = 100_000) -> None:
-    """Write the starting order table: the snapshot, with no change applied.
-
-    Two hidden columns travel with each row: ``_seq``, the change that last
-    set it, and ``_deleted``, a tombstone that keeps an older change from
-    bringing a deleted order back.
-    """
-    (snapshot.select(*ORDER_COLUMNS, F.lit(None).cast("long").alias("_seq"),
-                     F.lit(False).alias("_deleted"),
-                     _order_bucket(F.col("order_id"), bucket_width).alias("bucket"))
-     .write.mode("overwrite").partitionBy("bucket").parquet(target))
+    """Write the starting order table: the snapshot, with no change applied."""
+    init_merged_table(snapshot.select(*ORDER_COLUMNS), target, "order_id", bucket_width)
 
 
 def merge_order_changes(batch: DataFrame, target: str, staging: str,
                         bucket_width: int = 100_000) -> None:
-    """Merge one batch of changes into the order table.
-
-    Per order the change with the greatest ``change_seq`` is compared with
-    the row's ``_seq``; only a newer change replaces it.  Only the buckets
-    the batch touches are read (pruned by partition key) and rewritten; the
-    merged buckets go to ``staging`` first and then replace their
-    partitions.  Merging the same batch twice gives the same table, so a
-    replay after a failure is harmless.
-    """
-    spark = batch.sparkSession
-    latest = latest_changes(dedupe_by_key(batch, ["change_seq"]), "order_id", "change_seq") \
-        .withColumn("bucket", _order_bucket(F.col("order_id"), bucket_width))
-    old = spark.read.parquet(target).where(
-        F.col("bucket").isin(touched_buckets(latest, "bucket")))
-    o, c = old.alias("o"), latest.alias("c")
-    joined = o.join(c, F.col("o.order_id") == F.col("c.order_id"), "full")
-    newer = F.col("c.change_seq").isNotNull() & (
-        F.col("o._seq").isNull() | (F.col("c.change_seq") > F.col("o._seq")))
-    merged = joined.select(
-        F.coalesce(F.col("o.order_id"), F.col("c.order_id")).alias("order_id"),
-        *[F.when(newer, F.col(f"c.{v}")).otherwise(F.col(f"o.{v}")).alias(v)
-          for v in ORDER_VALUES],
-        F.when(newer, F.col("c.changed_at")).otherwise(F.col("o.updated_at")).alias("updated_at"),
-        F.when(newer, F.col("c.change_seq")).otherwise(F.col("o._seq")).alias("_seq"),
-        F.when(newer, F.col("c.op") == "delete").otherwise(F.col("o._deleted")).alias("_deleted"),
-        F.coalesce(F.col("o.bucket"), F.col("c.bucket")).alias("bucket"))
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
+    """Merge one batch of order changes into the order table (see
+    ``etlforge.operators.merge.merge_into_table``)."""
+    merge_into_table(batch, target, staging, key="order_id", seq="change_seq", op="op",
+                     value_columns=ORDER_VALUES, changed_at="changed_at",
+                     updated_at="updated_at", bucket_width=bucket_width)
 
 
 def start_order_merge(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -292,4 +246,4 @@ def start_order_merge(spark: SparkSession, source: str, target: str, checkpoint:
 
 def read_order_table(spark: SparkSession, target: str) -> DataFrame:
     """The current orders: tombstones and hidden columns removed."""
-    return spark.read.parquet(target).where(~F.col("_deleted")).select(*ORDER_COLUMNS)
+    return read_merged_table(spark, target).select(*ORDER_COLUMNS)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from etlforge.functions.time import MICROS_PER_MINUTE
 from etlforge.operators.graph import longest_depth, transitive_closure
-from etlforge.operators.merge import apply_changes
+from etlforge.operators.merge import (apply_changes, init_merged_table, merge_into_table,
+                                      read_merged_table)
 from etlforge.operators.quality import with_reasons
 from etlforge.operators.quantiles import exact_quantile
 from etlforge.operators.sequences import ordered_scan
@@ -128,6 +129,28 @@ def test_apply_changes_latest_wins_and_is_idempotent(spark):
     assert sorted(twice.collect()) == sorted(once.collect())
 
 
+def test_merge_into_table_keeps_the_newest_change(spark, tmp_path):
+    target, staging = str(tmp_path / "t"), str(tmp_path / "s")
+    snap = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (250, "c", 30)],
+                                 "id long, v string, ts long")
+    init_merged_table(snap, target, "id", bucket_width=100)
+    first = spark.createDataFrame(
+        [(5, 1, "update", "a5", 50), (6, 2, "delete", None, 60), (7, 300, "insert", "z", 70)],
+        "seq long, id long, op string, v string, changed long")
+    merge_into_table(first, target, f"{staging}/1", "id", "seq", "op", ["v"], "changed", "ts",
+                     bucket_width=100)
+    # older changes arriving later must not win, a deleted row stays deleted
+    late = spark.createDataFrame([(3, 1, "update", "a3", 30), (4, 2, "insert", "b4", 40)],
+                                 "seq long, id long, op string, v string, changed long")
+    merge_into_table(late, target, f"{staging}/2", "id", "seq", "op", ["v"], "changed", "ts",
+                     bucket_width=100)
+    got = sorted(tuple(r) for r in read_merged_table(spark, target).collect())
+    assert got == [(1, "a5", 50), (250, "c", 30), (300, "z", 70)]
+    merge_into_table(first, target, f"{staging}/3", "id", "seq", "op", ["v"], "changed", "ts",
+                     bucket_width=100)
+    assert sorted(tuple(r) for r in read_merged_table(spark, target).collect()) == got
+
+
 def test_reasons_keep_check_order_and_ignore_nulls(spark):
     df = spark.createDataFrame([(1, None, -1), (2, "x", 5), (3, None, None)],
                                "id int, s string, v int")
