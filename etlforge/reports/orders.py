@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from etlforge.functions.text import squash_spaces, trim_lower, trim_upper
 from etlforge.operators import steps as st
 from etlforge.operators.dedupe import dedupe_by_key
-from etlforge.operators.merge import (apply_changes, init_merged_table, merge_into_table,
-                                      read_merged_table)
+from etlforge.operators.merge import init_merged_table, merge_into_table, read_merged_table
 from etlforge.operators.quality import with_reasons, write_split
 from etlforge.operators.sequences import ordered_scan
 from etlforge.plans.job import build
-from etlforge.reports.common import materialise, table, table_endpoint
+from etlforge.reports.common import table, table_endpoint
 from etlforge.session import scratch_path
 
 ORDER_STATUSES = ("PAID", "SHIPPED", "DELIVERED", "CANCELLED", "PENDING", "REFUNDED")
@@ -259,14 +258,6 @@ GROUP BY customer_id
 
 # ---------------------------------------------------------------- change feed
 
-def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The order snapshot with the whole change feed applied."""
-    changes = dedupe_by_key(table(spark, tables_dir, "order_updates"), ["change_seq"])
-    return apply_changes(table(spark, tables_dir, "shop_orders"), changes, key="order_id",
-                         seq="change_seq", op="op", value_columns=ORDER_VALUE_COLUMNS,
-                         changed_at="changed_at", updated_at="updated_at")
-
-
 def apply_order_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the change feed into the order table: updates, inserts and
     deletes, the latest change per order winning.
