@@ -103,7 +103,7 @@ def merge_into_table(changes: DataFrame, target: str, staging: str, key: str, se
     """
     spark = changes.sparkSession
     latest = latest_changes(changes.dropDuplicates([seq]), key, seq).withColumn(
-        "bucket", _bucket(F.col(key), bucket_width))
+        "bucket", _bucket(F.col(key), bucket_width)).persist()  # used twice below
     old = spark.read.parquet(target).where(F.col("bucket").isin(touched_keys(latest, "bucket")))
     table_columns = [c for c in old.columns if c not in ("_seq", "_deleted", "bucket")]
     o, c = old.alias("o"), latest.alias("c")
@@ -128,6 +128,7 @@ def merge_into_table(changes: DataFrame, target: str, staging: str, key: str, se
         .alias("_deleted"),
         F.coalesce(F.col("o.bucket"), F.col("c.bucket")).alias("bucket"))
     merged.write.mode("overwrite").parquet(staging)
+    latest.unpersist()
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
 

@@ -164,11 +164,11 @@ def start_store_txns_load(spark: SparkSession, source: str, target: str, rejects
     The table is partitioned by ranges of 2^20 transaction ids and by
     micro-batch.  Each batch is deduplicated, then anti-joined with the rows
     of earlier batches in the id ranges it touches only (pruned by partition
-    key), so a batch's cost does not grow with the table.  New rows go to a staging folder and then replace
-    the batch's own partitions: a replayed batch rewrites exactly its own
-    rows and sees only earlier batches.  Files whose rows lack columns the
-    declared schema requires are rejected as a whole and listed in
-    ``rejects``.
+    key), so a batch's cost does not grow with the table.  New rows go to a
+    staging folder and then replace the batch's own partitions: a replayed
+    batch rewrites exactly its own rows and sees only earlier batches.  Files
+    whose rows lack columns the declared schema requires are rejected as a
+    whole and listed in ``rejects``.
     """
     table_schema = f"{STORE_TXNS_SCHEMA}, id_bucket BIGINT, batch_id BIGINT"
     spark.createDataFrame([], table_schema).write.mode("append").partitionBy(
@@ -178,6 +178,7 @@ def start_store_txns_load(spark: SparkSession, source: str, target: str, rejects
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        batch = batch.persist()  # read several times below; the files once
         missing = None
         for c in REQUIRED_TXN_COLUMNS:
             missing = F.col(c).isNull() if missing is None else missing | F.col(c).isNull()
@@ -198,6 +199,7 @@ def start_store_txns_load(spark: SparkSession, source: str, target: str, rejects
         (session.read.parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket", "batch_id")
          .parquet(target))
+        batch.unpersist()
 
     return _start(txns, checkpoint, available_now, batch_writer=write_batch)
 
