@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 
 import pytest
 
@@ -205,7 +206,6 @@ def test_run_needs_a_target_and_refuses_self_overwrite():
 
 
 def test_job_json_text_and_no_steps(spark, folder, tmp_path):
-    import json
     job = {"source": ep(folder, "customers"), "target": {"type": "parquet",
                                                          "path": str(tmp_path / "copy")}}
     out = jb.run(spark, json.dumps(job))
@@ -214,6 +214,22 @@ def test_job_json_text_and_no_steps(spark, folder, tmp_path):
         jb.run(spark, '{"source": ')
 
 
+def test_command_line_checks_and_runs_a_job_file(spark, folder, tmp_path, capsys):
+    from etlforge.__main__ import main
+    job = {"source": ep(folder, "customers"),
+           "transforms": [{"type": "filter", "condition": "customer_id > 10"}],
+           "target": {"type": "parquet", "path": str(tmp_path / "cli-out")}}
+    path = tmp_path / "job.json"
+    path.write_text(json.dumps(job))
+    assert main(["check", str(path)]) == 0
+    assert main(["run", str(path)]) == 0
+    assert spark.read.parquet(str(tmp_path / "cli-out")).count() == 2
+    bad = tmp_path / "bad.json"
+    bad.write_text(json.dumps({"source": {"type": "ftp", "path": "x"}}))
+    assert main(["check", str(bad)]) == 2
+    assert "unknown type" in capsys.readouterr().err
+
+
 def test_sql_text_reaches_spark_unescaped(spark, folder):
     df = jb.build(spark, {"source": ep(folder, "sales"), "transforms": [
         {"type": "filter", "condition": "sales_amount > 100 AND product_id <> 8"},
