@@ -1,8 +1,11 @@
 """Run, check or explain a job file from the command line.
 
-    spark-submit -m etlforge run job.json       # replace the target
-    python -m etlforge check job.json           # field checks only, no Spark work
-    python -m etlforge explain job.json         # print the physical plan
+    python -m etlforge run job.json         # replace the target
+    python -m etlforge check job.json       # field checks only, no Spark work
+    python -m etlforge explain job.json     # print the physical plan
+
+On a cluster: ``spark-submit --py-files etlforge.zip etlforge/__main__.py
+run job.json``.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and other settings are whatever ``spark-submit`` or the environment
