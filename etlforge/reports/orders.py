@@ -288,6 +288,45 @@ FROM last WHERE op <> 'delete'
 """
 
 
+def order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every order: the snapshot row and each change, with
+    the change that replaced it (``valid_to_seq``, NULL for the latest) and
+    whether it is the current, undeleted row.
+
+    Versions are scanned per order from the newest down, bucketed by ranges
+    of ``change_seq``, so an order changed very often is spread over tasks.
+    """
+    snapshot = table(spark, tables_dir, "shop_orders").select(
+        "order_id", F.lit(None).cast("long").alias("version_seq"), F.lit("snapshot").alias("op"),
+        *ORDER_VALUE_COLUMNS, F.col("updated_at").alias("valid_from"))
+    changes = dedupe_by_key(table(spark, tables_dir, "order_updates"), ["change_seq"]).select(
+        "order_id", F.col("change_seq").alias("version_seq"), "op", *ORDER_VALUE_COLUMNS,
+        F.col("changed_at").alias("valid_from"))
+    versions = snapshot.unionByName(changes).withColumn(
+        "__newest_first", F.coalesce(-F.col("version_seq"), F.lit((1 << 63) - 1)))
+    scanned = ordered_scan(versions, keys=["order_id"], order=["__newest_first"],
+                           bucket=F.floor(F.col("__newest_first") / F.lit(1 << 20)),
+                           carry=["version_seq"])
+    return scanned.select(
+        "order_id", "version_seq", "op", *ORDER_VALUE_COLUMNS, "valid_from",
+        F.col("prev_version_seq").alias("valid_to_seq"),
+        (F.col("prev_version_seq").isNull() & (F.col("op") != "delete")).alias("is_current"))
+
+
+ORDER_VERSIONS_SQL = """
+WITH ch AS (SELECT DISTINCT * FROM order_updates),
+v AS (SELECT order_id, CAST(NULL AS BIGINT) AS version_seq, 'snapshot' AS op, customer_id,
+             order_date, order_status, total_amount, payment_method, updated_at AS valid_from
+      FROM shop_orders
+      UNION ALL
+      SELECT order_id, change_seq, op, customer_id, order_date, order_status, total_amount,
+             payment_method, changed_at FROM ch)
+SELECT *, lead(version_seq) OVER w AS valid_to_seq,
+       lead(version_seq) OVER w IS NULL AND op <> 'delete' AS is_current
+FROM v WINDOW w AS (PARTITION BY order_id ORDER BY version_seq NULLS FIRST)
+"""
+
+
 def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each status follows another in an order's change history.
 
