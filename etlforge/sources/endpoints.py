@@ -165,7 +165,7 @@ def dataset_key(endpoint: dict) -> tuple:
             rest = rest[5:]
         return ("parquet", scheme, tuple(p for p in rest.split("/") if p))
     if kind == "postgresql":
-        port = int(endpoint.get("port") or DEFAULT_POSTGRES_PORT)
+        port = str(endpoint.get("port") or DEFAULT_POSTGRES_PORT).strip()
         return (kind, str(endpoint["host"]), port, str(endpoint["database"]),
                 str(endpoint["table"]))
     return (kind, str(endpoint["url"]), str(endpoint["table"]))

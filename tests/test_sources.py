@@ -63,7 +63,9 @@ def test_overlap_rules():
                                "endpoint_url": "u"})
     pg = {"type": "postgresql", "host": "h", "database": "d", "table": "t"}
     assert ep.overlaps(pg, dict(pg, port=5432))
+    assert ep.overlaps(dict(pg, port="5432"), dict(pg, port=5432))
     assert not ep.overlaps(pg, dict(pg, port=6432))
+    assert not ep.overlaps(dict(pg, port="primary"), pg)
 
 
 def test_object_store_round_trip_and_overwrite(spark, tmp_path):
