@@ -19,7 +19,8 @@ from etlforge.operators.dedupe import dedupe_by_key
 from etlforge.operators.quantiles import exact_quantile
 from etlforge.operators.sessions import gap_sessions
 from etlforge.plans.job import build
-from etlforge.reports.common import materialise, table, table_endpoint
+from etlforge.reports.common import replace_table, table, table_endpoint
+from etlforge.session import saved
 
 SESSION_GAP_MICROS = 30 * MICROS_PER_MINUTE
 
@@ -121,7 +122,7 @@ def weekly_distinct_customers_sketch(spark: SparkSession, tables_dir: str) -> Da
     logs = table(spark, tables_dir, "app_logs")
     daily = logs.groupBy(utc_date("logged_at").alias("day")).agg(
         F.hll_sketch_agg("customer_id", 14).alias("sketch"))
-    stored = materialise(spark, daily, "daily_customer_sketches")
+    stored = saved(daily, "daily_customer_sketches")
     week_start = F.date_sub(F.col("day"), F.weekday(F.col("day")))
     weekly = stored.groupBy(week_start.alias("week_start")).agg(
         F.hll_union_agg("sketch").alias("sketch"))
@@ -167,9 +168,9 @@ FROM l GROUP BY 1, 2
 """
 
 
-def dedupe_app_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedupe_app_logs(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Write the clean log table: one row per request."""
-    return materialise(spark, unique_logs(spark, tables_dir), "clean_app_logs")
+    return replace_table(unique_logs(spark, tables_dir), "clean_app_logs", target)
 
 
 DEDUPE_APP_LOGS_SQL = "SELECT DISTINCT * FROM app_logs"

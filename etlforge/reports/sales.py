@@ -18,7 +18,7 @@ from etlforge.functions.time import MICROS_PER_DAY, month_text, utc_midnight
 from etlforge.operators.dedupe import dedupe_by_key
 from etlforge.operators.quality import with_reasons, write_split
 from etlforge.plans.job import build
-from etlforge.reports.common import materialise, table, table_endpoint
+from etlforge.reports.common import replace_table, table, table_endpoint
 from etlforge.session import scratch_path
 
 SALES_CHANNELS = ("pos", "web", "app", "phone")
@@ -63,9 +63,9 @@ FROM store_txns GROUP BY store_id
 """
 
 
-def dedupe_store_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedupe_store_txns(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Write the clean sales table: one row per transaction, nothing else changed."""
-    return materialise(spark, unique_txns(spark, tables_dir), "clean_store_txns")
+    return replace_table(unique_txns(spark, tables_dir), "clean_store_txns", target)
 
 
 DEDUPE_STORE_TXNS_SQL = "SELECT DISTINCT * FROM store_txns"
