@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from etlforge.session import shared_dir
+from etlforge.session import saved
 
 # A turn is <|role|>, a line break, the text, <|end|> and a line break.
 END = "<|end|>\n"
@@ -28,11 +28,10 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     d takes log2(d) joins.  Messages below a missing parent or on a cycle have
     no root and no path.
     """
-    shared_dir(messages.sparkSession)
     leaves = (messages.select("id").join(messages.select(F.col("parent").alias("id")).distinct(), "id", "left_anti")
               .withColumn("leaf", F.lit(True)))
     reach = (messages.select("id", F.col("parent").alias("up"), F.array("id").alias("path"))
-             .join(leaves, "id", "left").checkpoint())
+             .join(leaves, "id", "left").transform(saved, "text-step"))
     rounds, found = 0, []
     total = messages.count()
     while True:
@@ -43,7 +42,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
         above = reach.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("path").alias("before"))
         joined = waiting.join(above, "up").select("id", F.col("next").alias("up"), F.concat("before", "path").alias("path"), "leaf")
         # Messages that have reached their root are still asked by those below them.
-        reach = joined.union(reach.where("up IS NULL").select("id", "up", "path", F.lit(None).cast("boolean"))).checkpoint()
+        reach = joined.union(reach.where("up IS NULL").select("id", "up", "path", F.lit(None).cast("boolean"))).transform(saved, "text-step")
         rounds += 1
     paths = found[0]
     for more in found[1:]:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etlforge.llm.chat import chain_turns, format_reply_trees, learned_text, turns_of
+from etlforge.llm.katz import fit_katz
 from etlforge.llm.language_model import fit_languages
 from etlforge.llm.mixing import mix_sources
 from etlforge.llm.near_duplicates import near_duplicate_groups
@@ -90,3 +91,12 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document; the model never sees a seventh of them."""
+    docs = _table(spark, tables_dir, "documents")
+    model = fit_katz(docs.where(~_fold(7, 2)))
+    return model.score(docs, "doc_id", "text").select(
+        "doc_id", _fold(7, 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
