@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 
 PIECES = ("piece int, start long, length long, ids binary, sequence_id long, offset long")
 
