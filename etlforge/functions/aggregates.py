@@ -49,16 +49,26 @@ AGGREGATES: dict[str, Callable[[Column], Column]] = {
     "first": F.first,
     "last": F.last,
     "any_value": F.any_value,
+    "first_value": F.first_value,
+    "last_value": F.last_value,
+    "listagg": F.listagg,
+    "string_agg": F.string_agg,
+    "listagg_distinct": F.listagg_distinct,
+    "string_agg_distinct": F.string_agg_distinct,
     # other one-argument aggregates
     "count_if": F.count_if,
     "bool_and": F.bool_and,
     "bool_or": F.bool_or,
     "every": F.every,
     "some": F.some,
+    "any": F.some,
     "bit_and": F.bit_and,
     "bit_or": F.bit_or,
     "bit_xor": F.bit_xor,
     "hll_sketch_agg": F.hll_sketch_agg,
+    "hll_union_agg": F.hll_union_agg,
+    "bitmap_construct_agg": F.bitmap_construct_agg,
+    "bitmap_or_agg": F.bitmap_or_agg,
 }
 
 AGGREGATE_NAMES = tuple(AGGREGATES)

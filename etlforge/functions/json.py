@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    return F.try_parse_json(text)
+    """The JSON value that is the whole text; NULL when anything follows it.
+
+    ``try_parse_json`` stops after the first value, so the text is read as the
+    only element of an array.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(array, "$[1]", "variant").isNull(), F.try_variant_get(array, "$[0]", "variant"))
 
 
 def kind(v: Column) -> Column:

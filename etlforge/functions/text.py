@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+from html.entities import html5
 
 import pandas as pd
 from pyspark.sql import Column
@@ -45,7 +46,10 @@ def count_emails(c: Column) -> Column:
 
 
 def has_char_reference(c: Column) -> Column:
-    return F.regexp_like(c, F.lit(CHAR_REFERENCE_PATTERN))
+    """Whether the text holds a numeric reference or a name that HTML defines."""
+    names = [name[:-1] for name in html5 if name.endswith(";")]
+    return F.exists(F.regexp_extract_all(c, F.lit(CHAR_REFERENCE_PATTERN), F.lit(1)),
+                    lambda name: name.startswith("#") | name.isin(names))
 
 
 @F.pandas_udf(StringType())

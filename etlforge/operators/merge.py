@@ -10,9 +10,10 @@ same changes gives the same table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -98,11 +99,13 @@ def merge_into_table(changes: DataFrame, target: str, staging: str, key: str, se
     ``_seq``; only a newer change replaces it (a delete leaves a tombstone).
     Only the partitions the batch touches are read and rewritten: the merged
     partitions go to ``staging`` first and then replace their partitions in
-    ``target``.  Merging the same changes twice gives the same table, so a
-    replay after a failure is harmless.
+    ``target``.  A run that stops in between is finished from ``staging`` by
+    the next one, so keep one staging folder per table.  Merging the same
+    changes twice gives the same table.
     """
     spark = changes.sparkSession
-    latest = latest_changes(changes.dropDuplicates([seq]), key, seq).withColumn(
+    finish_merge(spark, target, staging)
+    latest = latest_changes(changes, key, seq).withColumn(
         "bucket", _bucket(F.col(key), bucket_width)).persist()  # used twice below
     old = spark.read.parquet(target).where(F.col("bucket").isin(touched_keys(latest, "bucket")))
     table_columns = [c for c in old.columns if c not in ("_seq", "_deleted", "bucket")]
@@ -127,10 +130,32 @@ def merge_into_table(changes: DataFrame, target: str, staging: str, key: str, se
         F.when(newer, F.col(f"c.{op}") == delete_op).otherwise(F.col("o._deleted"))
         .alias("_deleted"),
         F.coalesce(F.col("o.bucket"), F.col("c.bucket")).alias("bucket"))
-    merged.write.mode("overwrite").parquet(staging)
+    merged.withColumn("merge_id", F.lit(uuid.uuid4().hex)).write.mode("overwrite").parquet(staging)
     latest.unpersist()
-    (spark.read.parquet(staging).write.mode("overwrite")
+    finish_merge(spark, target, staging)
+
+
+def _merge_id(spark: SparkSession, path: str) -> str | None:
+    """The id of the merge whose complete output lies at ``path``."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        return None
+    row = spark.read.schema("merge_id string").parquet(path).first()
+    return row["merge_id"] if row else None
+
+
+def finish_merge(spark: SparkSession, target: str, staging: str) -> None:
+    """Move a completely staged merge into the table, unless that was done.
+
+    The staged copy holds every row of the partitions it touches, so it also
+    mends a table whose partitions a stopped run has left half replaced.
+    """
+    staged = _merge_id(spark, staging)
+    if staged is None or staged == _merge_id(spark, f"{staging}-applied"):
+        return
+    (spark.read.parquet(staging).drop("merge_id").repartition("bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
+    spark.range(1).select(F.lit(staged).alias("merge_id")).write.mode("overwrite").parquet(f"{staging}-applied")
 
 
 def read_merged_table(spark, target: str) -> DataFrame:

@@ -104,6 +104,12 @@ def equi_join(left: DataFrame, right: DataFrame, left_columns: Sequence[str],
         raise StepError("join needs non-empty 'left_columns' and 'right_columns' "
                         "of equal length")
     how = join_type(how)
+    if how in ("right", "full"):
+        return _keep_right(left, right, left_columns, right_columns, how)
+    if how in ("left_semi", "left_anti"):  # one row per key tells as much as all of them
+        right = right.select(*[F.col(_quote(c) if c in right.columns else c).alias(f"__k{i}")
+                               for i, c in enumerate(right_columns)]).distinct()
+        right_columns = right.columns
     lhs, rhs = left.alias("__l"), right.alias("__r")
 
     # a top-level column is quoted as a whole; other names (such as ``s.x``)
@@ -132,16 +138,28 @@ def equi_join(left: DataFrame, right: DataFrame, left_columns: Sequence[str],
         rc = merged.get(c.lower())
         if rc is None:
             out.append(lcol(c))
-        elif how == "right":
-            out.append(rcol(rc).alias(c))
-        elif how == "full":
-            out.append(F.coalesce(lcol(c), rcol(rc)).alias(c))
         else:
             out.append(lcol(c))
     out.extend(rcol(c) for c in right.columns if c.lower() not in dropped_right)
     return joined.select(*out)
 
 
+def _keep_right(left: DataFrame, right: DataFrame, left_columns: Sequence[str],
+                right_columns: Sequence[str], how: str) -> DataFrame:
+    """A right or full join as an inner or left join plus the right rows without a match.
+
+    Spark cannot split the rows of one key across tasks on the left of a right
+    join or on either side of a full join; it can in these.
+    """
+    matched = equi_join(left, right, left_columns, right_columns, "inner" if how == "right" else "left")
+    alone = equi_join(right, left, right_columns, left_columns, "left_anti")
+    shared = {lc.lower(): rc for lc, rc in zip(left_columns, right_columns) if lc.lower() == rc.lower()}
+    missing = [F.col(_quote(shared[c.lower()])).cast(kind).alias(c) if c.lower() in shared
+               else F.lit(None).cast(kind).alias(c) for c, kind in zip(left.columns, (f.dataType for f in left.schema))]
+    own = [F.col(_quote(c)) for c in right.columns if c.lower() not in shared]
+    return matched.union(alone.select(*missing, *own))
+
+
 def groupby_agg(df: DataFrame, groupby_cols: Sequence[str],
                 aggregations: Mapping[str, str] | Sequence[tuple[str, str]]) -> DataFrame:
     """One row per key combination; each entry ``{column: function}`` gives

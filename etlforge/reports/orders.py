@@ -258,17 +258,19 @@ GROUP BY customer_id
 
 # ---------------------------------------------------------------- change feed
 
-def apply_order_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def apply_order_updates(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Merge the change feed into the order table: updates, inserts and
     deletes, the latest change per order winning.
 
     The table starts as the snapshot and the changes are merged into it,
     rewriting only the order-id ranges they touch.  Each row remembers the
     change that set it, so merging the same changes again, or again after a
-    stop, leaves the table as it is.
+    stop, leaves the table as it is.  ``target`` names a table that an earlier
+    run has written; without it a new one is begun.
     """
-    target = scratch_path(spark, "order_table")
-    init_merged_table(table(spark, tables_dir, "shop_orders"), target, "order_id")
+    if target is None:
+        target = scratch_path(spark, "order_table")
+        init_merged_table(table(spark, tables_dir, "shop_orders"), target, "order_id")
     merge_into_table(table(spark, tables_dir, "order_updates"), target, f"{target}-staging",
                      key="order_id", seq="change_seq", op="op",
                      value_columns=ORDER_VALUE_COLUMNS, changed_at="changed_at",

@@ -133,7 +133,8 @@ def file_options(endpoint: dict) -> dict[str, str]:
 
 def jdbc_options(endpoint: dict) -> dict[str, str]:
     kind = endpoint["type"]
-    opts = {"url": jdbc_url(endpoint), "dbtable": str(endpoint["table"])}
+    # PostgreSQL's driver would otherwise hold a whole result in memory.
+    opts = {"url": jdbc_url(endpoint), "dbtable": str(endpoint["table"]), "fetchsize": "10000"}
     if kind == "postgresql":
         opts["driver"] = "org.postgresql.Driver"
     elif endpoint.get("driver"):

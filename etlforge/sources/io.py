@@ -19,7 +19,25 @@ def read(spark: SparkSession, endpoint: dict, where: str = "source") -> DataFram
         return spark.read.options(**ep.file_options(endpoint)).parquet(ep.object_uri(endpoint))
     if kind == "parquet":
         return spark.read.options(**ep.file_options(endpoint)).parquet(str(endpoint["path"]))
-    return spark.read.format("jdbc").options(**ep.jdbc_options(endpoint)).load()
+    return spark.read.format("jdbc").options(**_with_ranges(spark, ep.jdbc_options(endpoint))).load()
+
+
+def _with_ranges(spark: SparkSession, options: dict[str, str]) -> dict[str, str]:
+    """Complete a parallel read that names only its ``partitionColumn``.
+
+    The ranges run from the column's least to its greatest value, which the
+    database looks up.  An empty table is read as one range.
+    """
+    column = options.get("partitionColumn")
+    if not column or "lowerBound" in options:
+        return options
+    single = {k: v for k, v in options.items() if k not in ("partitionColumn", "numPartitions")}
+    name = column if column.startswith('"') else f'"{column}"'
+    ends = f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {options['dbtable']}) ends"
+    low, high = spark.read.format("jdbc").options(**{**single, "dbtable": ends}).load().first()
+    if low is None:
+        return single
+    return {"numPartitions": "16", **options, "lowerBound": str(low), "upperBound": str(high)}
 
 
 def write(df: DataFrame, endpoint: dict, where: str = "target") -> None:

@@ -14,11 +14,14 @@ Every ``start_*`` function returns the running ``StreamingQuery``; with
 
 from __future__ import annotations
 
-import re
+import hashlib
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from etlforge.functions.time import utc_midnight
 from etlforge.operators.dedupe import dedupe_by_key
@@ -150,65 +153,73 @@ def start_hourly_revenue(spark: SparkSession, source: str, target: str, checkpoi
     return _start(out, checkpoint, available_now, target=target)
 
 
-REQUIRED_TXN_COLUMNS = ("transaction_id", "product_id", "quantity", "channel", "loaded_at")
+TXN_ID_BUCKET = 1 << 20
+FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
-TXN_ID_BUCKET = 1 << 20
+def _has_schema(spark: SparkSession, path: str, wanted: str) -> bool:
+    """Whether a Parquet file has just the wanted columns and types, in any order."""
+    try:
+        found = spark.read.parquet(path).schema
+    except (AnalysisException, Py4JJavaError):  # not a Parquet file
+        return False
+    return sorted(found.simpleString()[7:-1].split(",")) == sorted(
+        StructType.fromDDL(wanted).simpleString()[7:-1].split(","))
 
 
 def start_store_txns_load(spark: SparkSession, source: str, target: str, rejects: str,
                           checkpoint: str, available_now: bool = True,
-                          max_files: int | None = None) -> StreamingQuery:
+                          max_files: int = 1000) -> StreamingQuery:
     """Insert newly landed sales into the clean table, each transaction once.
 
-    The table is partitioned by ranges of 2^20 transaction ids and by
+    The stream carries file names.  A file with a missing, extra or wrongly
+    typed column is listed in ``rejects`` before any of its rows is read; the
+    others are read with the declared schema.  A micro-batch looks up the
+    schemas of at most ``max_files`` files.
+
+    The table is partitioned by ranges of 2^20 transaction ids, by load and by
     micro-batch.  Each batch is deduplicated, then anti-joined with the rows
-    of earlier batches in the id ranges it touches only (pruned by partition
-    key), so a batch's cost does not grow with the table.  New rows go to a
-    staging folder and then replace the batch's own partitions: a replayed
-    batch rewrites exactly its own rows and sees only earlier batches.  Files
-    whose rows lack columns the declared schema requires are rejected as a
-    whole and listed in ``rejects``.
+    of the id ranges it touches, whichever load wrote them.  New rows go to a
+    staging folder and then replace the batch's own partitions, so a replayed
+    batch rewrites exactly its own rows.
     """
-    table_schema = f"{STORE_TXNS_SCHEMA}, id_bucket BIGINT, batch_id BIGINT"
-    spark.createDataFrame([], table_schema).write.mode("append").partitionBy(
-        "id_bucket", "batch_id").parquet(target)
-    txns = landed_files(spark, source, STORE_TXNS_SCHEMA, max_files).withColumn(
-        "source_file", F.col("_metadata.file_path"))
+    table_schema = f"{STORE_TXNS_SCHEMA}, id_bucket BIGINT, load_id STRING, batch_id BIGINT"
+    load_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    keys = ["id_bucket", "load_id", "batch_id"]
+    spark.createDataFrame([], table_schema).write.mode("append").partitionBy(*keys).parquet(target)
+    files = (spark.readStream.schema(FILE_SCHEMA).format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .option("maxFilesPerTrigger", str(max_files)).load(source).select("path"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = batch.persist()  # read several times below; the files once
-        missing = None
-        for c in REQUIRED_TXN_COLUMNS:
-            missing = F.col(c).isNull() if missing is None else missing | F.col(c).isNull()
-        bad_files = batch.where(missing).select("source_file").distinct()
-        (bad_files.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{rejects}/batch_id={batch_id}"))
-        good = batch.join(bad_files, "source_file", "left_anti").drop("source_file")
-        fresh = dedupe_by_key(good, ["transaction_id"]).withColumn(
+        good, bad = [], []
+        for row in batch.collect():
+            (good if _has_schema(session, row["path"], STORE_TXNS_SCHEMA) else bad).append(row["path"])
+        (session.createDataFrame([(path,) for path in bad], "source_file STRING")
+         .write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}"))
+        if not good:
+            return
+        fresh = dedupe_by_key(session.read.schema(STORE_TXNS_SCHEMA).parquet(*good), ["transaction_id"]).withColumn(
             "id_bucket", F.floor(F.col("transaction_id") / F.lit(TXN_ID_BUCKET)))
-        earlier = (session.read.schema(table_schema).parquet(target)
-                   .where((F.col("batch_id") < batch_id)
-                          & F.col("id_bucket").isin(touched_keys(fresh, "id_bucket")))
+        own = (F.col("load_id") == load_id) & (F.col("batch_id") == batch_id)
+        present = (session.read.schema(table_schema).parquet(target)
+                   .where(~own & F.col("id_bucket").isin(touched_keys(fresh, "id_bucket")))
                    .select("id_bucket", "transaction_id"))
-        fresh = fresh.join(earlier, ["id_bucket", "transaction_id"], "left_anti")
-        staging = f"{target}-staging/batch_id={batch_id}"
-        fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
+        fresh = fresh.join(present, ["id_bucket", "transaction_id"], "left_anti")
+        staging = f"{target}-staging/load_id={load_id}/batch_id={batch_id}"
+        fresh.withColumns({"load_id": F.lit(load_id), "batch_id": F.lit(batch_id).cast("long")}).write.mode(
             "overwrite").parquet(staging)
-        (session.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket", "batch_id")
-         .parquet(target))
-        batch.unpersist()
+        (session.read.schema(fresh.schema.add("load_id", "string").add("batch_id", "long")).parquet(staging)
+         .repartition("id_bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(target))
 
-    return _start(txns, checkpoint, available_now, batch_writer=write_batch)
+    return _start(files, checkpoint, available_now, batch_writer=write_batch)
 
 
 def read_partitioned_table(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """A table written by ``foreachBatch`` partitions, with only the columns
-    of ``schema`` (partition columns dropped)."""
-    cols = [c.strip().split(" ")[0] for c in re.split(r",(?![^()]*\))", schema)]
-    return spark.read.parquet(target).select(*cols)
+    of ``schema`` (partition columns dropped); it may hold no rows."""
+    return spark.read.schema(schema).parquet(target)
 
 
 # ---------------------------------------------------------------- orders
@@ -241,7 +252,7 @@ def start_order_merge(spark: SparkSession, source: str, target: str, checkpoint:
     changes = landed_files(spark, source, ORDER_UPDATES_SCHEMA, max_files)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_order_changes(batch, target, f"{target}-staging/batch_id={batch_id}", bucket_width)
+        merge_order_changes(batch, target, f"{target}-staging", bucket_width)
 
     return _start(changes, checkpoint, available_now, batch_writer=write_batch)
 

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from etlforge.functions import json, text
 from etlforge.functions.text import count_emails, mask_emails, squash_spaces, trim_lower
 from etlforge.functions.time import (MICROS_PER_HOUR, seconds_between, utc_date, utc_floor,
                                      utc_midnight)
@@ -55,3 +56,14 @@ def test_text_helpers(spark):
     assert tuple(got[0]) == ("Ana María", "retail", "mail <email> and <email> now", 2)
     assert tuple(got[1]) == (None, None, "no address @ here, nor a@b.c", 0)
     assert tuple(got[2]) == ("x", None, None, 0)
+
+
+def test_json_text_must_end_with_its_value(spark):
+    rows = spark.createDataFrame([(1, '{"a": 1}'), (2, '{"a": 1} trailing'), (3, '{"a": 1}, {}'), (4, ""), (5, " [1] ")], "n int, t string")
+    got = {r.n for r in rows.where(json.parse(F.col("t")).isNotNull()).collect()}
+    assert got == {1, 5}
+
+
+def test_only_names_that_html_defines_are_references(spark):
+    rows = spark.createDataFrame([("a &b; c",), ("a &gt; b",), ("&#39;",), ("x &amp y",)], "t string")
+    assert [r[0] for r in rows.select(text.has_char_reference(F.col("t"))).collect()] == [False, True, True, False]

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import shutil
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from etlforge.functions.time import MICROS_PER_MINUTE
+from etlforge.operators import merge
 from etlforge.operators.graph import longest_depth, transitive_closure
 from etlforge.operators.merge import (apply_changes, init_merged_table, merge_into_table,
                                       read_merged_table)
@@ -157,3 +160,29 @@ def test_reasons_keep_check_order_and_ignore_nulls(spark):
     out = with_reasons(df, [("null_s", F.col("s").isNull()), ("negative", F.col("v") < 0)])
     got = {r.id: (r.is_valid, list(r.reasons)) for r in out.collect()}
     assert got == {1: (False, ["null_s", "negative"]), 2: (True, []), 3: (False, ["null_s"])}
+
+
+def test_stopped_merge_is_finished_by_the_next_one(spark, tmp_path, monkeypatch):
+    target, staging = str(tmp_path / "table"), str(tmp_path / "staging")
+    rows = spark.createDataFrame([(i, "old", 0) for i in range(6)], "id long, v string, ts long")
+    merge.init_merged_table(rows, target, "id", bucket_width=2)
+    change = lambda seq, key: spark.createDataFrame([(seq, key, "update", f"new{seq}", seq)], "seq long, id long, op string, v string, changed long")
+    run = lambda changes: merge.merge_into_table(changes, target, staging, "id", "seq", "op", ["v"], "changed", "ts", bucket_width=2)
+    run(change(1, 0))
+    finish = merge.finish_merge
+    calls = []
+
+    def stop(*args):
+        calls.append(args)
+        if len(calls) == 2:  # staged, but not yet moved; a partition is lost on the way
+            shutil.rmtree(f"{target}/bucket=1")
+            raise KeyboardInterrupt
+        finish(*args)
+
+    monkeypatch.setattr(merge, "finish_merge", stop)
+    with pytest.raises(KeyboardInterrupt):
+        run(change(2, 2))
+    monkeypatch.undo()
+    run(change(3, 4))
+    got = {r.id: r.v for r in merge.read_merged_table(spark, target).collect()}
+    assert got == {0: "new1", 1: "old", 2: "new2", 3: "old", 4: "new3", 5: "old"}

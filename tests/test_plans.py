@@ -59,14 +59,10 @@ def test_job_plan_equals_hand_written_dataframe_calls(spark, sf_small):
     engine = build(spark, monthly_segment_report_job(orders, customers, {}))
     o = spark.read.parquet(orders["path"])
     c = spark.read.parquet(customers["path"])
-    h = (o.filter("order_date >= '2023-01-01' AND order_status != 'CANCELLED'")
-         .select("order_id", "customer_id", "order_date", "total_amount", "payment_method")
-         .withColumnRenamed("customer_id", "cust_id").withColumnRenamed("order_date", "date")
-         .withColumnRenamed("order_id", "id")
-         .withColumn("order_month", F.expr("date_format(date, 'yyyy-MM')")))
-    h = h.join(c, h["cust_id"] == c["customer_id"], "left").select(
-        "id", "cust_id", "date", "total_amount", "payment_method", "order_month",
-        "customer_name", "customer_segment")
+    h = o.filter("order_date >= '2023-01-01' AND order_status != 'CANCELLED'").join(
+        c, o["customer_id"] == c["customer_id"], "left").select(
+        o["order_id"].alias("id"), "total_amount", "payment_method", "customer_segment",
+        F.expr("date_format(order_date, 'yyyy-MM')").alias("order_month"))
     h = h.groupBy("order_month", "customer_segment", "payment_method").agg(
         F.sum("total_amount").alias("total_amount_sum"), F.count("id").alias("id_count"))
     assert _normalised_plan(engine) == _normalised_plan(h)

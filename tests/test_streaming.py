@@ -79,13 +79,30 @@ def test_incremental_load_inserts_each_transaction_once(spark, tmp_path):
     _land(spark, [_txn(1), _txn(2), _txn(2)], land, jobs.STORE_TXNS_SCHEMA)
     _run(jobs.start_store_txns_load(spark, land, out, rej, ckpt))
     _land(spark, [_txn(2), _txn(3)], land, jobs.STORE_TXNS_SCHEMA)
-    # a file of another shape: its rows lack required columns, so it is rejected whole
+    # files of other shapes: they are listed, and the stream goes on
     spark.createDataFrame([(8, "x")], "transaction_id long, note string").coalesce(1) \
         .write.mode("append").parquet(land)
+    good = spark.createDataFrame([_txn(4)], jobs.STORE_TXNS_SCHEMA).coalesce(1)
+    good.withColumn("product_id", good["product_id"].cast("string")).write.mode("append").parquet(land)
+    good.drop("sales_amount").write.mode("append").parquet(land)
+    # a NULL makes no file bad
+    good.selectExpr("5L AS transaction_id", *good.columns[1:6], "CAST(NULL AS STRING) AS channel", *good.columns[7:]) \
+        .write.mode("append").parquet(land)
     _run(jobs.start_store_txns_load(spark, land, out, rej, ckpt))
     table = jobs.read_partitioned_table(spark, out, jobs.STORE_TXNS_SCHEMA)
-    assert sorted(r.transaction_id for r in table.collect()) == [1, 2, 3]
-    assert spark.read.parquet(rej).count() == 1
+    assert sorted(r.transaction_id for r in table.collect()) == [1, 2, 3, 5]
+    assert spark.read.parquet(rej).count() == 3
+    # another checkpoint on the same table inserts nothing twice
+    _run(jobs.start_store_txns_load(spark, land, out, rej + "2", ckpt + "2"))
+    again = jobs.read_partitioned_table(spark, out, jobs.STORE_TXNS_SCHEMA)
+    assert sorted(r.transaction_id for r in again.collect()) == [1, 2, 3, 5]
+
+
+def test_sales_table_without_rows_can_be_read(spark, tmp_path):
+    land, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.createDataFrame([], "other int").coalesce(1).write.parquet(land)
+    _run(jobs.start_store_txns_load(spark, land, out, str(tmp_path / "rej"), str(tmp_path / "ck")))
+    assert jobs.read_partitioned_table(spark, out, jobs.STORE_TXNS_SCHEMA).count() == 0
 
 
 def test_order_changes_latest_wins_across_batches(spark, tmp_path):
