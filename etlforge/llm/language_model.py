@@ -132,7 +132,11 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     usable = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    chosen = usable.select("id", "lang").withColumn("place", place).where(F.col("place") <= per_language)
+    # A first cut by hash leaves about twice the rows wanted, however many a language has.
+    counts = usable.groupBy("lang").agg(F.count("*").alias("n"))
+    share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
+    few = usable.select("id", "lang").join(counts, "lang").where(share < (2 * per_language + 100) / F.col("n"))
+    chosen = few.select("id", "lang").withColumn("place", place).where(F.col("place") <= per_language)
     rows = (usable.join(F.broadcast(chosen.select("id")), "id", "left_semi")
             .select("id", "lang", F.substring("text", 1, bytes_each).alias("text")).orderBy("id", "lang", "text").toArrow())
     return train([t.encode()[:bytes_each] for t in rows["text"].to_pylist()], rows["lang"].to_pylist())

@@ -112,13 +112,13 @@ class UrlModel:
 
 
 def fit_url_model(labelled: DataFrame, address_col: str = "address", allowed_col: str = "allowed",
-                  max_urls: int = 20_000, wrongly_blocked: float = 0.02) -> UrlModel | None:
+                  max_urls: int = 20_000) -> UrlModel | None:
     """Learn from addresses with a boolean verdict; None unless both verdicts occur.
 
     At most ``max_urls`` different addresses of each verdict, drawn by hash,
     are gathered on Spark's driver.  Four fifths train the models.  The rest
-    set the threshold: it blocks the share ``wrongly_blocked`` of accepted
-    addresses, or fewer where a lower one already parts both kinds best.
+    set the threshold that parts both kinds with the fewest errors, in the
+    middle of the widest such gap.
     """
     def sample(allowed: bool) -> list[str]:
         rows = labelled.where(F.col(allowed_col) == allowed).select(F.col(address_col).alias("a")).distinct()
@@ -130,9 +130,11 @@ def fit_url_model(labelled: DataFrame, address_col: str = "address", allowed_col
     learn = lambda texts: [t for i, t in enumerate(texts) if i % 5] or texts
     check = lambda texts: texts[::5]
     model = UrlModel(CharacterModel.fit(learn(good)), CharacterModel.fit(learn(bad)), 0.0)
-    of_good, of_bad = np.sort(model.differences(check(good))), model.differences(check(bad))
-    errors = [np.mean(of_good < edge) + np.mean(of_bad >= edge) for edge in of_good]
-    model.threshold = float(min(of_good[int(np.argmin(errors))], of_good[int(wrongly_blocked * len(of_good))]))
+    of_good, of_bad = np.sort(model.differences(check(good))), np.sort(model.differences(check(bad)))
+    found = np.sort(np.concatenate([of_good, of_bad]))
+    edges, gaps = (found[1:] + found[:-1]) / 2, np.diff(found)
+    errors = np.searchsorted(of_good, edges) / len(of_good) + 1 - np.searchsorted(of_bad, edges) / len(of_bad)
+    model.threshold = float(edges[np.lexsort((-gaps, errors))[0]])
     return model
 
 
