@@ -219,7 +219,7 @@ def start_store_txns_load(spark: SparkSession, source: str, target: str, rejects
 def read_partitioned_table(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """A table written by ``foreachBatch`` partitions, with only the columns
     of ``schema`` (partition columns dropped); it may hold no rows."""
-    return spark.read.schema(schema).parquet(target)
+    return spark.read.schema(schema).parquet(target).select(*StructType.fromDDL(schema).fieldNames())
 
 
 # ---------------------------------------------------------------- orders
