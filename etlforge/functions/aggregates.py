@@ -81,12 +81,11 @@ class AggregateError(ValueError):
 def aggregate(column: str, function: str) -> Column:
     """``function(column)`` named ``<column>_<function>``.
 
-    ``"*"`` is allowed with ``count`` only and counts rows.
+    ``"*"`` stands for all columns: ``count`` counts rows, ``count_distinct``
+    distinct rows, and the others take it only where there is one column.
     """
     if not isinstance(function, str) or function not in AGGREGATES:
         raise AggregateError(f"unknown aggregate function {function!r}")
-    if column == "*":
-        if function != "count":
-            raise AggregateError(f"'*' can only be counted, not {function!r}")
+    if (column, function) == ("*", "count"):
         return F.count(F.lit(1)).alias("*_count")
     return AGGREGATES[function](F.col(column)).alias(f"{column}_{function}")

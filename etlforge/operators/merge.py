@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from etlforge.session import saved
+
 
 def latest_changes(changes: DataFrame, key: str, seq: str) -> DataFrame:
     """One row per key: the change with the greatest ``seq``.
@@ -144,7 +146,7 @@ def _merge_id(spark: SparkSession, path: str) -> str | None:
     return row["merge_id"] if row else None
 
 
-def finish_merge(spark: SparkSession, target: str, staging: str) -> None:
+def finish_merge(spark: SparkSession, target: str, staging: str, partition: str = "bucket") -> None:
     """Move a completely staged merge into the table, unless that was done.
 
     The staged copy holds every row of the partitions it touches, so it also
@@ -153,8 +155,9 @@ def finish_merge(spark: SparkSession, target: str, staging: str) -> None:
     staged = _merge_id(spark, staging)
     if staged is None or staged == _merge_id(spark, f"{staging}-applied"):
         return
-    (spark.read.parquet(staging).drop("merge_id").repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
+    # Rebalancing gathers a partition's rows, and splits a large partition over several tasks
+    (spark.read.parquet(staging).drop("merge_id").hint("rebalance", F.col(partition)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(target))
     spark.range(1).select(F.lit(staged).alias("merge_id")).write.mode("overwrite").parquet(f"{staging}-applied")
 
 
@@ -162,3 +165,23 @@ def read_merged_table(spark, target: str) -> DataFrame:
     """The table's current rows: tombstones and hidden columns removed."""
     df = spark.read.parquet(target)
     return df.where(~F.col("_deleted")).drop("_seq", "_deleted", "bucket")
+
+
+def add_missing_rows(rows: DataFrame, target: str, staging: str, key: str, partition: str) -> None:
+    """Add the rows whose ``key`` a partitioned table lacks; rewrite only their partitions.
+
+    ``rows`` has the table's columns, and a key always falls in the same
+    partition.  Copies within ``rows`` count once.  Adding the same rows again
+    changes no file, and a run that stops is finished by the next one from
+    ``staging`` (one such folder per table).
+    """
+    spark = rows.sparkSession
+    finish_merge(spark, target, staging, partition)
+    archive = spark.read.schema(rows.schema).parquet(target)
+    there = archive.where(F.col(partition).isin(touched_keys(rows, partition)))
+    fresh = rows.dropDuplicates([key]).join(there.select(key), key, "left_anti").select(rows.columns).transform(saved, "new-rows")
+    touched = touched_keys(fresh, partition)
+    if touched:
+        merged = archive.where(F.col(partition).isin(touched)).unionByName(fresh)
+        merged.withColumn("merge_id", F.lit(uuid.uuid4().hex)).write.mode("overwrite").parquet(staging)
+        finish_merge(spark, target, staging, partition)

@@ -85,6 +85,13 @@ def join_type(how: str) -> str:
     return JOIN_TYPES[key]
 
 
+def shared_keys(left: DataFrame, right: DataFrame, left_columns: Sequence[str],
+                right_columns: Sequence[str]) -> set[str]:
+    """Lower-case names of the key columns that both sides call the same."""
+    same = {lc.lower() for lc, rc in zip(left_columns, right_columns) if lc.lower() == rc.lower()}
+    return same & {c.lower() for c in left.columns} & {c.lower() for c in right.columns}
+
+
 def equi_join(left: DataFrame, right: DataFrame, left_columns: Sequence[str],
               right_columns: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``left[l_i] == right[r_i]`` for every key pair.
@@ -110,38 +117,26 @@ def equi_join(left: DataFrame, right: DataFrame, left_columns: Sequence[str],
         right = right.select(*[F.col(_quote(c) if c in right.columns else c).alias(f"__k{i}")
                                for i, c in enumerate(right_columns)]).distinct()
         right_columns = right.columns
+    # An equally named key of the right side gets a name of its own, to be dropped after the join
+    shared = shared_keys(left, right, left_columns, right_columns)
+    right = right.toDF(*[f"__key_{c}" if c.lower() in shared else c for c in right.columns])
+    right_columns = [f"__key_{c}" if c.lower() in shared else c for c in right_columns]
     lhs, rhs = left.alias("__l"), right.alias("__r")
 
     # a top-level column is quoted as a whole; other names (such as ``s.x``)
     # are left to Spark, which resolves them as nested fields
-    def lcol(c: str) -> Column:
-        return F.col(f"__l.{_quote(c)}" if c in left.columns else f"__l.{c}")
-
-    def rcol(c: str) -> Column:
-        return F.col(f"__r.{_quote(c)}" if c in right.columns else f"__r.{c}")
+    def side(df: DataFrame, alias: str, c: str) -> Column:
+        known = c.lower() in {name.lower() for name in df.columns}
+        return F.col(f"{alias}.{_quote(c)}" if known else f"{alias}.{c}")
 
     cond = None
     for lc, rc in zip(left_columns, right_columns):
-        term = lcol(lc) == rcol(rc)
+        term = side(left, "__l", lc) == side(right, "__r", rc)
         cond = term if cond is None else cond & term
     joined = lhs.join(rhs, cond, how)
     if how in ("left_semi", "left_anti"):
         return joined
-
-    merged = {lc.lower(): rc for lc, rc in zip(left_columns, right_columns)
-              if lc.lower() == rc.lower()}
-    if not merged:
-        return joined
-    dropped_right = {rc.lower() for rc in merged.values()}
-    out: list[Column] = []
-    for c in left.columns:
-        rc = merged.get(c.lower())
-        if rc is None:
-            out.append(lcol(c))
-        else:
-            out.append(lcol(c))
-    out.extend(rcol(c) for c in right.columns if c.lower() not in dropped_right)
-    return joined.select(*out)
+    return joined.drop(*[c for c in right.columns if c.startswith("__key_")])
 
 
 def _keep_right(left: DataFrame, right: DataFrame, left_columns: Sequence[str],
@@ -149,14 +144,17 @@ def _keep_right(left: DataFrame, right: DataFrame, left_columns: Sequence[str],
     """A right or full join as an inner or left join plus the right rows without a match.
 
     Spark cannot split the rows of one key across tasks on the left of a right
-    join or on either side of a full join; it can in these.
+    join or on either side of a full join; it can in these.  Columns are taken
+    by position, so names that both sides bear do no harm.
     """
     matched = equi_join(left, right, left_columns, right_columns, "inner" if how == "right" else "left")
     alone = equi_join(right, left, right_columns, left_columns, "left_anti")
-    shared = {lc.lower(): rc for lc, rc in zip(left_columns, right_columns) if lc.lower() == rc.lower()}
-    missing = [F.col(_quote(shared[c.lower()])).cast(kind).alias(c) if c.lower() in shared
-               else F.lit(None).cast(kind).alias(c) for c, kind in zip(left.columns, (f.dataType for f in left.schema))]
-    own = [F.col(_quote(c)) for c in right.columns if c.lower() not in shared]
+    alone = alone.toDF(*[f"__r{i}" for i in range(len(right.columns))])
+    shared = shared_keys(left, right, left_columns, right_columns)
+    place = {c.lower(): f"__r{i}" for i, c in enumerate(right.columns)}
+    missing = [F.col(place[f.name.lower()]).cast(f.dataType) if f.name.lower() in shared
+               else F.lit(None).cast(f.dataType) for f in left.schema]
+    own = [F.col(f"__r{i}") for i, c in enumerate(right.columns) if c.lower() not in shared]
     return matched.union(alone.select(*missing, *own))
 
 

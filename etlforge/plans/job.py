@@ -107,8 +107,11 @@ def _check_step(step: Any, i: int) -> None:
                 raise JobError(f"{where}: unknown aggregate function {fn!r}")
 
 
-def _apply_step(spark: SparkSession, df: DataFrame, step: dict) -> DataFrame:
+def apply_step(df: DataFrame, step: dict, right: DataFrame | None = None) -> DataFrame:
+    """The step's result on ``df``; a join also needs its right side."""
     kind = step["type"]
+    if kind == "join":
+        return st.equi_join(df, right, step["left_columns"], step["right_columns"], step.get("join_type"))
     if kind == "filter":
         return st.filter_rows(df, step.get("condition"))
     if kind == "select":
@@ -129,12 +132,9 @@ def build(spark: SparkSession, job: dict | str,
     df = reader(spark, job["source"], "source")
     for i, step in enumerate(job.get("transforms") or []):
         try:
-            if step["type"] == "join":
-                right = reader(spark, step["right_source"], f"transforms[{i}].right_source")
-                df = st.equi_join(df, right, step["left_columns"], step["right_columns"],
-                                  step.get("join_type"))
-            else:
-                df = _apply_step(spark, df, step)
+            right = (reader(spark, step["right_source"], f"transforms[{i}].right_source")
+                     if step["type"] == "join" else None)
+            df = apply_step(df, step, right)
         except st.StepError as exc:
             raise JobError(f"transforms[{i}]: {exc}") from None
     return df

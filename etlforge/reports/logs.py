@@ -339,3 +339,39 @@ SELECT CAST(row_number() OVER (ORDER BY mean_latency_ms DESC, path) AS INTEGER)
        path, mean_latency_ms, n_requests
 FROM a ORDER BY mean_latency_ms DESC, path LIMIT 10
 """
+
+
+def error_impact_on_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segment, how many customers with and without server errors ordered in the 30 days after.
+
+    The days start after the UTC date of a customer's last request.  Requests
+    are reduced to one row per customer and orders to one per customer and
+    date before they meet, so a busy customer costs no more than others.
+    """
+    seen = table(spark, tables_dir, "app_logs").groupBy("customer_id").agg(
+        F.coalesce(F.max(F.col("status_code") >= 500), F.lit(False)).alias("had_error"),
+        utc_date(F.max("logged_at")).alias("last_day"))
+    segment = F.lower(F.trim("customer_segment"))
+    customers = table(spark, tables_dir, "shoppers").select(
+        "customer_id", F.when(segment != "", segment).alias("segment")).join(seen, "customer_id")
+    days = table(spark, tables_dir, "shop_orders").select("customer_id", "order_date").distinct()
+    after = F.datediff("order_date", "last_day").between(1, 30)
+    ordered = customers.join(days, "customer_id", "left").groupBy("customer_id", "segment", "had_error").agg(
+        F.coalesce(F.max(after), F.lit(False)).alias("ordered"))
+    return ordered.groupBy("segment", "had_error").agg(
+        F.count(F.lit(1)).alias("n_customers"), F.count_if("ordered").alias("n_ordered")).withColumn(
+        "order_rate", F.col("n_ordered") / F.col("n_customers"))
+
+
+ERROR_IMPACT_ON_ORDERS_SQL = """
+WITH seen AS (SELECT customer_id, coalesce(bool_or(status_code >= 500), false) AS had_error,
+                     CAST(max(logged_at) AS DATE) AS last_day
+              FROM app_logs WHERE customer_id IS NOT NULL GROUP BY customer_id),
+c AS (SELECT nullif(lower(trim(customer_segment)), '') AS segment, had_error,
+             EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_id = s.customer_id
+                     AND o.order_date BETWEEN last_day + 1 AND last_day + 30) AS ordered
+      FROM seen JOIN shoppers s USING (customer_id))
+SELECT segment, had_error, count(*) AS n_customers, count(*) FILTER (WHERE ordered) AS n_ordered,
+       count(*) FILTER (WHERE ordered) / count(*) AS order_rate
+FROM c GROUP BY segment, had_error
+"""

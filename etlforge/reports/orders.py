@@ -725,3 +725,26 @@ SELECT customer_id,
   sha256(regexp_replace(regexp_replace(customer_name, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS name_sha256
 FROM shoppers
 """
+
+
+def order_status_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statuses each changed order went through, joined by '>' in the order of its changes.
+
+    Re-delivered changes are identical, so the set of (change, status) pairs
+    holds each change once.
+    """
+    status = F.when(F.col("op") == "delete", "DELETED").otherwise(
+        F.coalesce(F.upper(F.trim("order_status")), F.lit("NONE")))
+    changes = F.array_sort(F.collect_set(F.struct("change_seq", status.alias("status"))))
+    per_order = table(spark, tables_dir, "order_updates").groupBy("order_id").agg(changes.alias("changes"))
+    return per_order.select("order_id", F.array_join("changes.status", ">").alias("trail"),
+                            F.size("changes").cast("long").alias("n_changes"))
+
+
+ORDER_STATUS_TRAIL_SQL = """
+SELECT order_id, string_agg(status, '>' ORDER BY change_seq) AS trail, count(*) AS n_changes
+FROM (SELECT DISTINCT order_id, change_seq,
+             CASE WHEN op = 'delete' THEN 'DELETED'
+                  ELSE coalesce(upper(trim(order_status)), 'NONE') END AS status FROM order_updates)
+GROUP BY order_id
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from etlforge.functions.text import trim_lower, trim_upper
 from etlforge.functions.time import MICROS_PER_DAY, month_text, utc_midnight
 from etlforge.operators.dedupe import dedupe_by_key
+from etlforge.operators.merge import add_missing_rows
 from etlforge.operators.quality import with_reasons, write_split
 from etlforge.plans.job import build
 from etlforge.reports.common import replace_table, table, table_endpoint
@@ -376,3 +377,40 @@ FROM store_txns t JOIN products p ON t.product_id = p.product_id
                   JOIN stores s ON t.store_id = s.store_id
 GROUP BY 1, 2 HAVING sum(t.sales_amount) > 10000
 """
+
+
+def archive_sales(sales: DataFrame, archive: str, run: str, first: bool = False) -> None:
+    """Add dated sales to the archive at ``archive``, one folder per month of sale.
+
+    ``run`` names the load that brought a sale in.  ``first`` starts the
+    archive anew; later loads rewrite only the months that gain sales.
+    """
+    dated = sales.where("transaction_date IS NOT NULL").select(
+        "*", F.lit(run).alias("added_by"), month_text("transaction_date").alias("month"))
+    if first:
+        (dedupe_by_key(dated, ["transaction_id"]).hint("rebalance", F.col("month"))
+         .write.mode("overwrite").partitionBy("month").parquet(archive))
+    else:
+        add_missing_rows(dated, archive, f"{archive}-staging", "transaction_id", "month")
+
+
+def late_sales_archive_merge(spark: SparkSession, tables_dir: str, archive: str | None = None) -> DataFrame:
+    """Sales per month after those loaded from October 2024 on, late ones included, joined an archive of the rest."""
+    archive = archive or scratch_path(spark, "sales-archive")
+    sales = table(spark, tables_dir, "store_txns")
+    late = F.col("loaded_at") >= F.timestamp_seconds(F.lit(1727740800))  # 2024-10-01 00:00 UTC
+    archive_sales(sales.where(~late), archive, "opening", first=True)
+    archive_sales(sales.where(late), archive, "october")
+    kept = spark.read.schema("sales_amount decimal(12,2), added_by string, month string").parquet(archive)
+    return kept.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_txns"), F.count_if(F.col("added_by") == "october").alias("n_added"),
+        F.sum("sales_amount").alias("revenue"))
+
+
+LATE_SALES_ARCHIVE_MERGE_SQL = """
+SELECT strftime(transaction_date, '%Y-%m') AS month, count(*) AS n_txns,
+       count(*) FILTER (WHERE epoch(loaded_at) >= 1727740800) AS n_added, sum(sales_amount) AS revenue
+FROM (SELECT DISTINCT transaction_id, transaction_date, loaded_at, sales_amount FROM store_txns
+      WHERE transaction_date IS NOT NULL)
+GROUP BY 1
+"""

@@ -186,3 +186,24 @@ def test_stopped_merge_is_finished_by_the_next_one(spark, tmp_path, monkeypatch)
     run(change(3, 4))
     got = {r.id: r.v for r in merge.read_merged_table(spark, target).collect()}
     assert got == {0: "new1", 1: "old", 2: "new2", 3: "old", 4: "new3", 5: "old"}
+
+
+def test_missing_rows_are_added_once_even_after_a_stop(spark, tmp_path, monkeypatch):
+    target, staging = str(tmp_path / "t"), str(tmp_path / "s")
+    frame = lambda *rows: spark.createDataFrame(list(rows), "id long, v string, part string")
+    frame((1, "a", "x"), (2, "b", "y")).write.partitionBy("part").parquet(target)
+    files = lambda part: sorted(f.name for f in (tmp_path / "t" / f"part={part}").glob("*.parquet"))
+    rows = lambda: sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    untouched, more = files("y"), frame((1, "a", "x"), (3, "c", "x"), (3, "c", "x"), (4, "d", "z"))
+    with monkeypatch.context() as stopped:  # the run ends between staging and the switch
+        calls = []
+        finish = merge.finish_merge
+        stopped.setattr(merge, "finish_merge", lambda *a: calls.append(a) or (finish(*a) if len(calls) == 1 else None))
+        merge.add_missing_rows(more, target, staging, "id", "part")
+    assert len(rows()) == 2
+    merge.add_missing_rows(more, target, staging, "id", "part")
+    want = [(1, "a", "x"), (2, "b", "y"), (3, "c", "x"), (4, "d", "z")]
+    assert rows() == want and files("y") == untouched
+    before = files("x")
+    merge.add_missing_rows(more, target, staging, "id", "part")
+    assert rows() == want and files("x") == before

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from etlforge.plans import shipped
-from etlforge.reports import expressions, logs, orders, sales
+from etlforge.reports import expressions, logs, orders, profile, sales
 from tests.oracle import assert_same, duck
 
 CASES = [(mod, name[:-4].lower()) for mod in (orders, sales, logs, expressions)
@@ -99,3 +99,9 @@ def test_array_and_map_expressions(spark, tmp_path):
     assert got[2].segments == [] and got[2].n_segments == 0 and got[2].last_segment is None
     assert got[3].segments == ["a", "b"] and got[3].summary == ("a", 2)
     assert got[2].attributes == {"service": "shop", "method": "post"}
+
+
+def test_profile_counts_blanks_nulls_and_distinct_values(spark):
+    df = spark.createDataFrame([("a", 1), ("A", 1), ("  ", None), ("", 2), (None, 2), ("a", 1)], "s string, n int")
+    assert sorted(tuple(r) for r in profile.profile(df, "t").collect()) == [
+        ("t", "n", 6, 1, 0, 2), ("t", "s", 6, 1, 2, 4)]
