@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from etlforge.functions.time import utc_midnight
 from etlforge.operators.dedupe import dedupe_by_key
 from etlforge.operators.merge import (init_merged_table, merge_into_table,
                                       read_merged_table, touched_keys)
@@ -36,11 +35,14 @@ STORE_TXNS_SCHEMA = (
     "transaction_id BIGINT, product_id BIGINT, store_id INT, quantity INT, "
     "sales_amount DECIMAL(12,2), currency STRING, channel STRING, transaction_date DATE, "
     "loaded_at TIMESTAMP")
+TILL_SALES_SCHEMA = (
+    "sale_id BIGINT, store_id INT, sold_at TIMESTAMP, landed_at TIMESTAMP, sales_amount DECIMAL(12,2)")
 ORDER_UPDATES_SCHEMA = (
     "change_seq BIGINT, order_id BIGINT, op STRING, changed_at TIMESTAMP, customer_id BIGINT, "
     "order_date DATE, order_status STRING, total_amount DECIMAL(12,2), payment_method STRING")
 
 LOG_LATENESS = "72 hours"
+TILL_LATENESS = "2 hours"
 SESSION_GAP = "30 minutes"
 
 
@@ -133,23 +135,21 @@ def start_customer_sessions(spark: SparkSession, source: str, target: str, check
 # ---------------------------------------------------------------- sales
 
 def start_hourly_revenue(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         lateness: str = "1 day", available_now: bool = True,
-                         max_files: int | None = None) -> StreamingQuery:
-    """Revenue and transactions per store and hour of business time.
+                         available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Revenue and sales per store and UTC hour of sale, from tills; each hour is written once.
 
-    Business time is the start (UTC) of the transaction date.  Rows landing
-    more than ``lateness`` behind the latest business time seen are dropped
-    instead of reopening closed hours; each hour is written once.
+    A sale counts when it lands within ``TILL_LATENESS`` after it was made, and
+    not before (a clock running ahead).  Files arrive in landing order, so the
+    watermark, one second behind that bound, never drops a sale that counts.
     """
-    txns = landed_files(spark, source, STORE_TXNS_SCHEMA, max_files).withColumn(
-        "business_time", utc_midnight(F.col("transaction_date")))
-    txns = (txns.where(F.col("business_time").isNotNull())
-            .withWatermark("business_time", lateness)
-            .dropDuplicatesWithinWatermark(["transaction_id"]))
-    hourly = txns.groupBy("store_id", F.window("business_time", "1 hour")).agg(
-        F.sum("sales_amount").alias("revenue"), F.count(F.lit(1)).alias("n_txns"))
-    out = hourly.select("store_id", F.col("window.start").alias("window_start"),
-                        F.col("window.end").alias("window_end"), "revenue", "n_txns")
+    sales = landed_files(spark, source, TILL_SALES_SCHEMA, max_files)
+    delay = F.col("landed_at") - F.col("sold_at")
+    sales = (sales.where(delay.between(F.expr("INTERVAL 0 SECONDS"), F.expr(f"INTERVAL {TILL_LATENESS}")))
+             .withWatermark("sold_at", f"{TILL_LATENESS} 1 second")
+             .dropDuplicatesWithinWatermark(["sale_id"]))
+    hourly = sales.groupBy("store_id", F.window("sold_at", "1 hour")).agg(
+        F.sum("sales_amount").alias("revenue"), F.count(F.lit(1)).alias("n_sales"))
+    out = hourly.select("store_id", F.col("window.start").alias("hour_start"), "revenue", "n_sales")
     return _start(out, checkpoint, available_now, target=target)
 
 

@@ -17,7 +17,7 @@ import os
 import duckdb
 
 TABLES = ("stores", "products", "shoppers", "shop_orders", "order_updates", "store_txns",
-          "app_logs", "etl_specs")
+          "app_logs", "etl_specs", "till_sales")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -135,14 +135,15 @@ def test_order_changes_latest_wins_across_batches(spark, tmp_path):
     assert again == got
 
 
-def test_hourly_revenue_drops_rows_landing_too_late(spark, tmp_path):
-    land, out, ckpt = str(tmp_path / "in"), str(tmp_path / "o"), str(tmp_path / "c")
-    _land(spark, [_txn(1, "10.00", day=5), _txn(2, "5.00", day=5), _txn(2, "5.00", day=5)],
-          land, jobs.STORE_TXNS_SCHEMA)
-    _run(jobs.start_hourly_revenue(spark, land, out, ckpt, lateness="1 day"))
-    # day 1 lands after day 5 was seen: more than a day late, so it is dropped;
-    # day 9 moves the watermark past day 5, whose hour is then written once
-    _land(spark, [_txn(3, "7.00", day=1), _txn(4, "1.00", day=9)], land, jobs.STORE_TXNS_SCHEMA)
-    _run(jobs.start_hourly_revenue(spark, land, out, ckpt, lateness="1 day"))
-    got = sorted((r.window_start, r.revenue, r.n_txns) for r in spark.read.parquet(out).collect())
-    assert got == [(dt.datetime(2024, 6, 5), decimal.Decimal("15.00"), 2)]
+def test_hourly_revenue_counts_sales_landing_within_two_hours(spark, tmp_path):
+    land, out, ckpt = (str(tmp_path / n) for n in ("land", "out", "ckpt"))
+    at = lambda hour, minute=0, day=2: dt.datetime(2024, 5, day, hour, minute, tzinfo=dt.timezone.utc)
+    sale = lambda n, sold, landed, amount: (n, 7, sold, landed, None if amount is None else decimal.Decimal(amount))
+    first = [sale(1, at(9), at(9, 1), 5), sale(1, at(9), at(9, 1), 5), sale(2, at(9, 59), at(10), None),
+             sale(3, at(10, 5), at(10, 4), 9), sale(4, at(10), at(11, 55), 4)]
+    second = [sale(5, at(10), at(12), -1), sale(6, at(9), at(12), 8), sale(7, at(12, day=3), at(12, day=3), 1)]
+    for rows in (first, second):  # the job stops after the first file and goes on from its checkpoint
+        spark.createDataFrame(rows, jobs.TILL_SALES_SCHEMA).coalesce(1).write.mode("append").parquet(land)
+        _run(jobs.start_hourly_revenue(spark, land, out, ckpt))
+    got = {int(r.hour_start.timestamp()): (r.revenue, r.n_sales) for r in spark.read.parquet(out).collect()}
+    assert got == {int(at(9).timestamp()): (5, 2), int(at(10).timestamp()): (3, 2)}
