@@ -117,10 +117,6 @@ def equi_join(left: DataFrame, right: DataFrame, left_columns: Sequence[str],
         right = right.select(*[F.col(_quote(c) if c in right.columns else c).alias(f"__k{i}")
                                for i, c in enumerate(right_columns)]).distinct()
         right_columns = right.columns
-    # An equally named key of the right side gets a name of its own, to be dropped after the join
-    shared = shared_keys(left, right, left_columns, right_columns)
-    right = right.toDF(*[f"__key_{c}" if c.lower() in shared else c for c in right.columns])
-    right_columns = [f"__key_{c}" if c.lower() in shared else c for c in right_columns]
     lhs, rhs = left.alias("__l"), right.alias("__r")
 
     # a top-level column is quoted as a whole; other names (such as ``s.x``)
@@ -136,7 +132,8 @@ def equi_join(left: DataFrame, right: DataFrame, left_columns: Sequence[str],
     joined = lhs.join(rhs, cond, how)
     if how in ("left_semi", "left_anti"):
         return joined
-    return joined.drop(*[c for c in right.columns if c.startswith("__key_")])
+    shared = shared_keys(left, right, left_columns, right_columns)
+    return joined.drop(*[side(right, "__r", c) for c in sorted(shared)]) if shared else joined
 
 
 def _keep_right(left: DataFrame, right: DataFrame, left_columns: Sequence[str],
