@@ -80,7 +80,8 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
     weight is met to within a block.
 
     Returns the struct ``row`` (the document as it was), ``epoch`` (from 0)
-    and ``place``: reading by epoch and place gives the mixed order.  NULL is
+    and ``place``: reading by epoch and place gives the mixed order.  Places
+    spread each source over the whole epoch, however few blocks it has.  NULL is
     a source like any other.  A NULL or empty text counts as one token.
     Repeated rows are repeated rows of the result.  An empty table gives none.
     Blocks also spread a source that holds most rows over many tasks.
@@ -101,12 +102,15 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
     for name, blocks in sources.items():
         left, epoch = repeats.get(name, 1.0) * totals[name], 0
         while epoch == 0 or left > 0:
-            for place, (part, size) in enumerate(permuted(blocks, f"{seed} {name} {epoch}")):
+            taken = []
+            for part, size in permuted(blocks, f"{seed} {name} {epoch}"):
                 if epoch and left < size / 2:
                     left = 0
                     break
-                plan.append((name, part, epoch, place))
+                taken.append(part)
                 left -= size
+            shift = Random(f"{seed} {epoch} {name}").random()
+            plan += [(name, part, epoch, int((at + shift) * BLOCKS / len(taken))) for at, part in enumerate(taken)]
             epoch += 1
     schema = pa.schema([("source", to_arrow_type(docs.select(source_col).schema[0].dataType)),
                         ("block", pa.int32()), ("epoch", pa.int32()), ("place", pa.int32())])
