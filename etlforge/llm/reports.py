@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etlforge.llm.chat import chain_turns, format_reply_trees, learned_text, turns_of
+from etlforge.llm.filter_audit import audit_filters, measure_texts, repeats_smaller_id
 from etlforge.llm.katz import fit_katz
 from etlforge.llm.language_model import fit_languages
 from etlforge.llm.mixing import mix_sources
@@ -17,8 +18,11 @@ from etlforge.llm.near_duplicates import near_duplicate_groups
 from etlforge.llm.packing import pack_documents
 from etlforge.llm.quality_model import fit_quality
 from etlforge.llm.quality_rules import MEASURES, judge_texts
+from etlforge.llm.ranking import top_documents
+from etlforge.llm.token_files import read_tokens, write_tokens
 from etlforge.llm.topk import top_matches
 from etlforge.llm.url_filter import filter_urls
+from etlforge.session import saved, scratch_path
 
 ALLOWED_URLS = ("example.net/en/", "org/fr/")
 BLOCKED_URLS = ("net/", "example.com/de/")
@@ -100,3 +104,35 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.score(docs, "doc_id", "text").select(
         "doc_id", _fold(7, 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents closest in wording to each benchmark item, to see what training data gives away."""
+    return top_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def written_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document's tokens to files, and read back where they lie, with a checksum."""
+    folder = scratch_path(spark, "tokens")
+    files = write_tokens(_table(spark, tables_dir, "documents"), folder, "word_bpe_49k.json")
+    return read_tokens(files, folder).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents, in every order.
+
+    A: under 200 words.  B: under half of the words are distinct.  C: over 3 %
+    of the characters are capitals A-Z.  D: holds a symbol.  E: a smaller
+    doc_id has the same text.  A document counts as good or toxic if any of
+    its labels says so.
+    """
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"),
+        measure_texts(F.col("text")).alias("text")).transform(saved, "text-measures")
+    marks = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = repeats_smaller_id(docs, "doc_id", "digest").join(marks, "doc_id", "left").selectExpr(
+        "part", "good", "toxic", "text.n_words < 200 AS A", "100L * text.n_distinct < 50L * text.n_words AS B",
+        "100L * text.n_capitals > 3L * text.n_chars AS C", "text.has_symbol AS D", "repeated AS E")
+    return audit_filters(rows, "ABCDE", "part", ["good", "toxic"])
