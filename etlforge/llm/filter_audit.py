@@ -25,8 +25,7 @@ def measure_texts(text: Column) -> Column:
 
     Words are parted by ASCII white space and compared as written.  A NULL text is empty.
     """
-    @F.arrow_udf(f"struct<{', '.join(m.replace(' ', ':') for m in MEASURES.split(', '))}>")
-    def measure(column: pa.Array) -> pa.Array:
+    def measured(column: pa.Array) -> pa.Array:
         data, offsets = text_buffer(column)
 
         def count(marked: np.ndarray) -> np.ndarray:
@@ -45,6 +44,11 @@ def measure_texts(text: Column) -> Column:
         return pa.StructArray.from_arrays([*[pa.array(c.astype(np.int32)) for c in columns], pa.array(count(symbol[data]) > 0)],
                                           names=[m.split()[0] for m in MEASURES.split(", ")])
 
+    @F.arrow_udf(f"struct<{', '.join(m.replace(' ', ':') for m in MEASURES.split(', '))}>")
+    def measure(column: pa.Array) -> pa.Array:
+        # A few texts at a time, as their words take several times their room
+        return pa.concat_arrays([measured(column.slice(at, 200)) for at in range(0, max(len(column), 1), 200)])
+
     return measure(text)
 
 
