@@ -37,7 +37,8 @@ def rows():
     texts = [made_up(rng, rng.choice([1, 5, 30, 250])) for _ in range(90)]
     found = [(i, rng.choice(texts), rng.choice(["en", "de", None])) for i in range(300)]
     found += [(i, texts[0], "en") for i in range(400, 500)]  # one text that many documents share
-    found += [(500, None, "fr"), (501, "", None), (502, " \n", "fr"), (503, "w1 " * 60_000, "fr"), (7, texts[3], "en"), (None, texts[4], "en"), (None, texts[4], "en")]
+    found += [(500, None, "fr"), (501, "", None), (502, " \n", "fr"), (503, "w1 " * 60_000, "fr"),
+              (504, "<|ENDOFTEXT|> <|endoftext|> It's,'S A.B.C.", "en"), (505, "ΑΣ. İ, Don't?!x\u0301 \x1c", "en"), (7, texts[3], "en"), (None, texts[4], "en"), (None, texts[4], "en")]
     return found
 
 
