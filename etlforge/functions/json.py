@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 def parse(text: Column) -> Column:
     """The JSON value that is the whole text; NULL when anything follows it.
 
-    ``try_parse_json`` stops after the first value, so the text is read as the
-    only element of an array.
+    ``try_parse_json`` stops after the first value, so the text is read once as
+    the only element of an array and once as the only field of an object.  No
+    text can close both before its end.
     """
     array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(array, "$[1]", "variant").isNull(), F.try_variant_get(array, "$[0]", "variant"))
+    record = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(record.isNotNull() & F.try_variant_get(array, "$[1]", "variant").isNull(), F.try_variant_get(array, "$[0]", "variant"))
 
 
 def kind(v: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from etlforge.session import saved
@@ -76,6 +76,17 @@ def _bucket(key_col, width: int):
     return F.floor(key_col / F.lit(width)).cast("long")
 
 
+def begin_table(spark: SparkSession, target: str) -> None:
+    """Give a table just written an identity of its own, so that it takes no merge staged for an older one."""
+    spark.range(1).select(F.lit(uuid.uuid4().hex).alias("table_id")).write.mode("overwrite").parquet(f"{target}/_identity")
+
+
+def table_identity(spark: SparkSession, target: str) -> str | None:
+    """The identity that ``begin_table`` gave the table; NULL where there is no such table."""
+    row = _marker(spark, f"{target}/_identity", "table_id string")
+    return row["table_id"] if row else None
+
+
 def init_merged_table(snapshot: DataFrame, target: str, key: str,
                       bucket_width: int = 100_000) -> None:
     """Write the starting table a change feed is merged into.
@@ -89,6 +100,7 @@ def init_merged_table(snapshot: DataFrame, target: str, key: str,
                      F.lit(False).alias("_deleted"),
                      _bucket(F.col(key), bucket_width).alias("bucket"))
      .write.mode("overwrite").partitionBy("bucket").parquet(target))
+    begin_table(snapshot.sparkSession, target)
 
 
 def merge_into_table(changes: DataFrame, target: str, staging: str, key: str, seq: str,
@@ -132,33 +144,43 @@ def merge_into_table(changes: DataFrame, target: str, staging: str, key: str, se
         F.when(newer, F.col(f"c.{op}") == delete_op).otherwise(F.col("o._deleted"))
         .alias("_deleted"),
         F.coalesce(F.col("o.bucket"), F.col("c.bucket")).alias("bucket"))
-    merged.withColumn("merge_id", F.lit(uuid.uuid4().hex)).write.mode("overwrite").parquet(staging)
+    _stage(merged, target, staging)
     latest.unpersist()
     finish_merge(spark, target, staging)
 
 
-def _merge_id(spark: SparkSession, path: str) -> str | None:
-    """The id of the merge whose complete output lies at ``path``."""
+def _stage(merged: DataFrame, target: str, staging: str) -> None:
+    """Write the new partitions, with the identities of this merge and of the table it is for."""
+    table_id = table_identity(merged.sparkSession, target)
+    (merged.withColumns({"merge_id": F.lit(uuid.uuid4().hex), "table_id": F.lit(table_id).cast("string")})
+     .write.mode("overwrite").parquet(staging))
+
+
+def _marker(spark: SparkSession, path: str, schema: str) -> Row | None:
+    """The first row of what lies complete at ``path``."""
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
         return None
-    row = spark.read.schema("merge_id string").parquet(path).first()
-    return row["merge_id"] if row else None
+    return spark.read.schema(schema).parquet(path).first()
 
 
 def finish_merge(spark: SparkSession, target: str, staging: str, partition: str = "bucket") -> None:
     """Move a completely staged merge into the table, unless that was done.
 
     The staged copy holds every row of the partitions it touches, so it also
-    mends a table whose partitions a stopped run has left half replaced.
+    mends a table whose partitions a stopped run has left half replaced.  A
+    merge staged for an earlier table in the same place is left alone.
     """
-    staged = _merge_id(spark, staging)
-    if staged is None or staged == _merge_id(spark, f"{staging}-applied"):
+    staged = _marker(spark, staging, "merge_id string, table_id string")
+    if staged is None or staged["table_id"] != table_identity(spark, target):
+        return
+    applied = _marker(spark, f"{staging}-applied", "merge_id string")
+    if applied and applied["merge_id"] == staged["merge_id"]:
         return
     # Rebalancing gathers a partition's rows, and splits a large partition over several tasks
-    (spark.read.parquet(staging).drop("merge_id").hint("rebalance", F.col(partition)).write.mode("overwrite")
+    (spark.read.parquet(staging).drop("merge_id", "table_id").hint("rebalance", F.col(partition)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(target))
-    spark.range(1).select(F.lit(staged).alias("merge_id")).write.mode("overwrite").parquet(f"{staging}-applied")
+    spark.range(1).select(F.lit(staged["merge_id"]).alias("merge_id")).write.mode("overwrite").parquet(f"{staging}-applied")
 
 
 def read_merged_table(spark, target: str) -> DataFrame:
@@ -183,5 +205,5 @@ def add_missing_rows(rows: DataFrame, target: str, staging: str, key: str, parti
     touched = touched_keys(fresh, partition)
     if touched:
         merged = archive.where(F.col(partition).isin(touched)).unionByName(fresh)
-        merged.withColumn("merge_id", F.lit(uuid.uuid4().hex)).write.mode("overwrite").parquet(staging)
+        _stage(merged, target, staging)
         finish_merge(spark, target, staging, partition)

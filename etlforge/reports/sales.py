@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from etlforge.functions.text import trim_lower, trim_upper
 from etlforge.functions.time import MICROS_PER_DAY, month_text, utc_midnight
 from etlforge.operators.dedupe import dedupe_by_key
-from etlforge.operators.merge import add_missing_rows
+from etlforge.operators.merge import add_missing_rows, begin_table, table_identity
 from etlforge.operators.quality import with_reasons, write_split
 from etlforge.plans.job import build
 from etlforge.reports.common import replace_table, table, table_endpoint
@@ -390,16 +390,21 @@ def archive_sales(sales: DataFrame, archive: str, run: str, first: bool = False)
     if first:
         (dedupe_by_key(dated, ["transaction_id"]).hint("rebalance", F.col("month"))
          .write.mode("overwrite").partitionBy("month").parquet(archive))
+        begin_table(sales.sparkSession, archive)
     else:
         add_missing_rows(dated, archive, f"{archive}-staging", "transaction_id", "month")
 
 
 def late_sales_archive_merge(spark: SparkSession, tables_dir: str, archive: str | None = None) -> DataFrame:
-    """Sales per month after those loaded from October 2024 on, late ones included, joined an archive of the rest."""
+    """Sales per month after those loaded from October 2024 on, late ones included, joined an archive of the rest.
+
+    An archive that is already there is kept; only months that gain sales are rewritten.
+    """
     archive = archive or scratch_path(spark, "sales-archive")
     sales = table(spark, tables_dir, "store_txns")
     late = F.col("loaded_at") >= F.timestamp_seconds(F.lit(1727740800))  # 2024-10-01 00:00 UTC
-    archive_sales(sales.where(~late), archive, "opening", first=True)
+    if table_identity(spark, archive) is None:
+        archive_sales(sales.where(~late), archive, "opening", first=True)
     archive_sales(sales.where(late), archive, "october")
     kept = spark.read.schema("sales_amount decimal(12,2), added_by string, month string").parquet(archive)
     return kept.groupBy("month").agg(

@@ -17,7 +17,6 @@ from __future__ import annotations
 import hashlib
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -154,15 +153,22 @@ def start_hourly_revenue(spark: SparkSession, source: str, target: str, checkpoi
 
 
 TXN_ID_BUCKET = 1 << 20
+# What Spark says of files without a sound Parquet footer
+BROKEN_FILE = ("is not a Parquet file", "can not read FileMetaData")
 FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def _has_schema(spark: SparkSession, path: str, wanted: str) -> bool:
-    """Whether a Parquet file has just the wanted columns and types, in any order."""
+    """Whether a file is Parquet with just the wanted columns and types, in any order.
+
+    Any other trouble, such as a store that does not answer, is raised.
+    """
     try:
         found = spark.read.parquet(path).schema
-    except (AnalysisException, Py4JJavaError):  # not a Parquet file
-        return False
+    except Py4JJavaError as error:
+        if any(sign in str(error) for sign in BROKEN_FILE):
+            return False
+        raise
     return sorted(found.simpleString()[7:-1].split(",")) == sorted(
         StructType.fromDDL(wanted).simpleString()[7:-1].split(","))
 
@@ -172,9 +178,10 @@ def start_store_txns_load(spark: SparkSession, source: str, target: str, rejects
                           max_files: int = 1000) -> StreamingQuery:
     """Insert newly landed sales into the clean table, each transaction once.
 
-    The stream carries file names.  A file with a missing, extra or wrongly
-    typed column is listed in ``rejects`` before any of its rows is read; the
-    others are read with the declared schema.  A micro-batch looks up the
+    The stream carries file names.  A file with a broken footer or a missing,
+    extra or wrongly typed column is listed in ``rejects`` before any of its
+    rows is read; the others are read with the declared schema.  A file that
+    cannot be reached fails its batch, which the next start tries again.  A micro-batch looks up the
     schemas of at most ``max_files`` files.
 
     The table is partitioned by ranges of 2^20 transaction ids, by load and by

@@ -58,6 +58,12 @@ def test_text_helpers(spark):
     assert tuple(got[2]) == ("x", None, None, 0)
 
 
+def test_brackets_in_the_text_do_not_end_it_early(spark):
+    texts = ['{"a":1}] junk', '{"a":1}] , [2', '{"a":1}} junk', '{"a":1}, "b":2', '1, null', '[1]', ' {"a":"]"} ']
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t for r in rows.where(json.parse(F.col("t")).isNotNull()).collect()} == {'[1]', ' {"a":"]"} '}
+
+
 def test_json_text_must_end_with_its_value(spark):
     rows = spark.createDataFrame([(1, '{"a": 1}'), (2, '{"a": 1} trailing'), (3, '{"a": 1}, {}'), (4, ""), (5, " [1] ")], "n int, t string")
     got = {r.n for r in rows.where(json.parse(F.col("t")).isNotNull()).collect()}

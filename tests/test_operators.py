@@ -24,6 +24,7 @@ from etlforge.operators.quality import with_reasons
 from etlforge.operators.quantiles import exact_quantile
 from etlforge.operators.sequences import ordered_scan
 from etlforge.operators.sessions import gap_sessions
+from etlforge.reports import sales
 
 
 def test_ordered_scan_matches_a_plain_window(spark):
@@ -207,3 +208,18 @@ def test_missing_rows_are_added_once_even_after_a_stop(spark, tmp_path, monkeypa
     before = files("x")
     merge.add_missing_rows(more, target, staging, "id", "part")
     assert rows() == want and files("x") == before
+
+
+def test_a_merge_staged_for_an_earlier_table_is_ignored(spark, tmp_path, monkeypatch):
+    archive = str(tmp_path / "archive")
+    sale = lambda i, amount, day: (i, amount, dt.date(2024, day, 1))
+    frame = lambda *rows: spark.createDataFrame(list(rows), "transaction_id long, sales_amount int, transaction_date date")
+    sales.archive_sales(frame(sale(1, 10, 1)), archive, "first", first=True)
+    with monkeypatch.context() as stopped:  # the load stops when its merge is staged
+        finish, calls = merge.finish_merge, []
+        stopped.setattr(merge, "finish_merge", lambda *a: calls.append(a) or (finish(*a) if len(calls) == 1 else None))
+        sales.archive_sales(frame(sale(2, 20, 1)), archive, "second")
+    sales.archive_sales(frame(sale(1, 11, 1), sale(3, 30, 1)), archive, "corrected", first=True)
+    sales.archive_sales(frame(sale(4, 40, 2)), archive, "third")
+    got = spark.read.parquet(archive).collect()
+    assert sorted((r.transaction_id, r.sales_amount) for r in got) == [(1, 11), (3, 30), (4, 40)]

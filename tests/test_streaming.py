@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import pytest
+
 from etlforge.streaming import jobs
 
 T0 = dt.datetime(2024, 6, 1, 12, 0)
@@ -147,3 +149,20 @@ def test_hourly_revenue_counts_sales_landing_within_two_hours(spark, tmp_path):
         _run(jobs.start_hourly_revenue(spark, land, out, ckpt))
     got = {int(r.hour_start.timestamp()): (r.revenue, r.n_sales) for r in spark.read.parquet(out).collect()}
     assert got == {int(at(9).timestamp()): (5, 2), int(at(10).timestamp()): (3, 2)}
+
+
+def test_a_storage_fault_fails_the_batch_and_the_retry_loads_the_file(spark, tmp_path, monkeypatch):
+    land, out, rej, ckpt = (str(tmp_path / n) for n in ("in", "out", "rej", "ck"))
+    _land(spark, [_txn(1)], land, jobs.STORE_TXNS_SCHEMA)
+    (tmp_path / "in" / "broken.parquet").write_bytes(b"PAR1 made up for the test")
+    with monkeypatch.context() as faulty:
+        def fail(*args):
+            raise OSError("the store does not answer")
+        faulty.setattr(jobs, "_has_schema", fail)
+        with pytest.raises(Exception, match="does not answer"):
+            _run(jobs.start_store_txns_load(spark, land, out, rej, ckpt))
+    _run(jobs.start_store_txns_load(spark, land, out, rej, ckpt))
+    assert [r.transaction_id for r in jobs.read_partitioned_table(spark, out, jobs.STORE_TXNS_SCHEMA).collect()] == [1]
+    assert [r.source_file.rsplit("/", 1)[1] for r in spark.read.parquet(rej).collect()] == ["broken.parquet"]
+    with pytest.raises(Exception):  # only a broken or different file is refused, not one that cannot be read
+        jobs._has_schema(spark, f"{land}/gone.parquet", jobs.STORE_TXNS_SCHEMA)
