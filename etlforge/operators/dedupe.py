@@ -1,8 +1,8 @@
 """Removing re-delivered copies.
 
 Re-delivered rows are identical copies that share a key, so keeping any one
-row per key is exact.  ``dropDuplicates`` plans a hash aggregate on the key
-with a partial aggregate before the shuffle: copies that sit in the same
+row per key is exact.  ``dropDuplicates`` aggregates by the key
+within each input partition before the shuffle: copies that sit in the same
 input partition collapse before anything moves.
 """
 

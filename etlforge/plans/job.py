@@ -125,15 +125,26 @@ def apply_step(df: DataFrame, step: dict, right: DataFrame | None = None) -> Dat
     return st.groupby_agg(df, step.get("groupby_cols") or [], step["aggregations"])
 
 
+def _right_side(spark: SparkSession, left: DataFrame, step: dict, reader: Callable, where: str) -> DataFrame:
+    """The join's right side; of a database marked ``matching_only``, only rows whose keys the left side has."""
+    source = step["right_source"]
+    needs_match = st.join_type(step.get("join_type")) not in ("right", "full")
+    if source.get("matching_only") and source["type"] in ("postgresql", "jdbc") and needs_match:
+        return io.read_matching(source, left, dict(zip(step["left_columns"], step["right_columns"])), where)
+    return reader(spark, source, where)
+
+
 def build(spark: SparkSession, job: dict | str,
           reader: Callable[[SparkSession, dict, str], DataFrame] = io.read) -> DataFrame:
-    """The job's result as a lazy DataFrame (the target is not needed)."""
+    """The job's result as a lazy DataFrame (the target is not needed).
+
+    Only keys for databases marked ``matching_only`` are computed at once.
+    """
     job = check(job, need_target=False)
     df = reader(spark, job["source"], "source")
     for i, step in enumerate(job.get("transforms") or []):
         try:
-            right = (reader(spark, step["right_source"], f"transforms[{i}].right_source")
-                     if step["type"] == "join" else None)
+            right = _right_side(spark, df, step, reader, f"transforms[{i}].right_source") if step["type"] == "join" else None
             df = apply_step(df, step, right)
         except st.StepError as exc:
             raise JobError(f"transforms[{i}]: {exc}") from None

@@ -21,6 +21,7 @@ from etlforge.operators.sessions import gap_sessions
 from etlforge.plans.job import build
 from etlforge.reports.common import replace_table, table, table_endpoint
 from etlforge.session import saved
+from etlforge.sources.io import read_matching
 
 SESSION_GAP_MICROS = 30 * MICROS_PER_MINUTE
 
@@ -375,3 +376,36 @@ SELECT segment, had_error, count(*) AS n_customers, count(*) FILTER (WHERE order
        count(*) FILTER (WHERE ordered) / count(*) AS order_rate
 FROM c GROUP BY segment, had_error
 """
+
+
+def unresolved_failure_contacts(spark: SparkSession, tables_dir: str, shoppers: dict) -> DataFrame:
+    """Customers whose last request to a service failed, with their names and emails.
+
+    ``shoppers`` is the customer table's database endpoint; only the listed
+    customers' rows leave the database.
+    """
+    logs = table(spark, tables_dir, "app_logs").where("customer_id IS NOT NULL").select(
+        "service", "customer_id", "log_id", "logged_at", F.struct("logged_at", "log_id").alias("moment"),
+        F.coalesce(F.col("status_code") >= 500, F.lit(False)).alias("failed"))
+    last = logs.groupBy("service", "customer_id").agg(
+        F.max("moment").alias("last"), F.max(F.when(~F.col("failed"), F.col("moment"))).alias("last_sound"))
+    open_ends = last.where("last_sound IS NULL OR last > last_sound").drop("last")
+    failing = (logs.where("failed").join(open_ends, ["service", "customer_id"]).where("last_sound IS NULL OR moment > last_sound")
+               .groupBy("service", "customer_id").agg(
+                   F.count_distinct("log_id").alias("n_failures"), F.min("logged_at").alias("failing_since"),
+                   F.max("logged_at").alias("last_failed_at")).transform(saved, "open-failures"))
+    people = read_matching(shoppers, failing, {"customer_id": "customer_id"}).select("customer_id", "customer_name", "email")
+    return failing.join(people, "customer_id", "left").select(
+        "service", "customer_id", "n_failures", "failing_since", "last_failed_at", "customer_name", "email")
+
+
+UNRESOLVED_FAILURE_CONTACTS_SQL = """
+WITH l AS (SELECT DISTINCT service, customer_id, log_id, logged_at, coalesce(status_code >= 500, false) AS failed
+           FROM app_logs WHERE customer_id IS NOT NULL),
+r AS (SELECT *, count(*) FILTER (WHERE NOT failed) OVER (
+                    PARTITION BY service, customer_id ORDER BY logged_at DESC, log_id DESC) AS sound_since FROM l)
+SELECT r.service, r.customer_id, count(*) AS n_failures, min(r.logged_at) AS failing_since,
+       max(r.logged_at) AS last_failed_at, any_value(s.customer_name) AS customer_name, any_value(s.email) AS email
+FROM r LEFT JOIN shoppers s ON s.customer_id = r.customer_id
+WHERE r.sound_since = 0 GROUP BY 1, 2
+"""

@@ -12,6 +12,10 @@ specifications, and two more address data directly:
 Every kind accepts ``options``: extra reader and writer options, for example
 ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions`` for a
 parallel database read, or Hadoop file-system settings for one read only.
+With ``"versioned": true`` an object store or path keeps every version
+written to it and shows readers the newest complete one.  With
+``"matching_only": true`` a database on the right of a join sends only the
+rows that the join needs.
 
 Credentials are applied per read and per write, never to the session, so
 keys given for one endpoint cannot leak into another.  A credential written

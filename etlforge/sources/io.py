@@ -6,8 +6,11 @@ the files; databases through JDBC.  A write always replaces the target.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from etlforge.sources import databases, versions
 from etlforge.sources import endpoints as ep
 
 
@@ -15,45 +18,37 @@ def read(spark: SparkSession, endpoint: dict, where: str = "source") -> DataFram
     """Load one endpoint lazily; nothing is scanned until an action runs."""
     ep.check_endpoint(endpoint, where)
     kind = endpoint["type"]
-    if kind in ep.OBJECT_STORE_TYPES:
-        return spark.read.options(**ep.file_options(endpoint)).parquet(ep.object_uri(endpoint))
-    if kind == "parquet":
-        return spark.read.options(**ep.file_options(endpoint)).parquet(str(endpoint["path"]))
-    return spark.read.format("jdbc").options(**_with_ranges(spark, ep.jdbc_options(endpoint))).load()
-
+    if kind in (*ep.OBJECT_STORE_TYPES, "parquet"):
+        if endpoint.get("versioned"):
+            return versions.read_version(spark, ep.location(endpoint), options=ep.file_options(endpoint))
+        return spark.read.options(**ep.file_options(endpoint)).parquet(ep.location(endpoint))
+    return databases.read_table(spark, ep.jdbc_options(endpoint))
 
-def _with_ranges(spark: SparkSession, options: dict[str, str]) -> dict[str, str]:
-    """Complete a parallel read that names only its ``partitionColumn``.
 
-    The ranges run from the column's least to its greatest value, which the
-    database looks up.  An empty table is read as one range.
-    """
-    column = options.get("partitionColumn")
-    if not column or "lowerBound" in options:
-        return options
-    single = {k: v for k, v in options.items() if k not in ("partitionColumn", "numPartitions")}
-    name = column if column.startswith('"') else f'"{column}"'
-    ends = f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {options['dbtable']}) ends"
-    low, high = spark.read.format("jdbc").options(**{**single, "dbtable": ends}).load().first()
-    if low is None:
-        return single
-    return {"numPartitions": "16", **options, "lowerBound": str(low), "upperBound": str(high)}
+def read_matching(endpoint: dict, keys: DataFrame, columns: Mapping[str, str], where: str = "source") -> DataFrame:
+    """Only the rows of a database endpoint that match ``keys`` (see ``databases.read_matching``)."""
+    ep.check_endpoint(endpoint, where)
+    return databases.read_matching(keys, ep.jdbc_options(endpoint), columns)
 
 
 def write(df: DataFrame, endpoint: dict, where: str = "target") -> None:
     """Replace the target with ``df``.
 
-    Object stores and paths: the folder is replaced by Parquet files.
-    Databases: the table is dropped and recreated with the DataFrame's
-    columns, unless ``options`` asks for ``truncate``.
+    Object stores and paths: the folder is replaced by Parquet files, or, with
+    ``versioned`` in the endpoint, gets a new version beside the earlier ones,
+    which readers see only when it is complete.
+    Databases: a new table is loaded and takes the old one's name in one
+    transaction, unless ``options`` asks for ``truncate``.
     """
     ep.check_endpoint(endpoint, where)
-    kind = endpoint["type"]
-    if kind in ep.OBJECT_STORE_TYPES:
-        (df.write.options(**ep.file_options(endpoint)).mode("overwrite")
-         .parquet(ep.object_uri(endpoint)))
-    elif kind == "parquet":
-        (df.write.options(**ep.file_options(endpoint)).mode("overwrite")
-         .parquet(str(endpoint["path"])))
+    if endpoint["type"] in (*ep.OBJECT_STORE_TYPES, "parquet"):
+        if endpoint.get("versioned"):
+            versions.publish(df, ep.location(endpoint), options=ep.file_options(endpoint))
+        else:
+            df.write.options(**ep.file_options(endpoint)).mode("overwrite").parquet(ep.location(endpoint))
+        return
+    options = ep.jdbc_options(endpoint)
+    if options.get("truncate", "false").lower() == "true":
+        df.write.format("jdbc").options(**options).mode("overwrite").save()
     else:
-        df.write.format("jdbc").options(**ep.jdbc_options(endpoint)).mode("overwrite").save()
+        databases.replace_table(df, options)
