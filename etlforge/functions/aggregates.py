@@ -30,7 +30,7 @@ AGGREGATES: dict[str, Callable[[Column], Column]] = {
     "try_sum": F.try_sum,
     "try_avg": F.try_avg,
     "product": F.product,
-    # spread, shape and centre (median and mode hold each group's values)
+    # spread, shape and centre (the grouping step selects medians and modes without these)
     "stddev": F.stddev,
     "stddev_samp": F.stddev_samp,
     "stddev_pop": F.stddev_pop,
@@ -69,6 +69,13 @@ AGGREGATES: dict[str, Callable[[Column], Column]] = {
     "hll_union_agg": F.hll_union_agg,
     "bitmap_construct_agg": F.bitmap_construct_agg,
     "bitmap_or_agg": F.bitmap_or_agg,
+    "bitmap_and_agg": F.bitmap_and_agg,
+    "theta_sketch_agg": F.theta_sketch_agg,
+    "theta_union_agg": F.theta_union_agg,
+    "theta_intersection_agg": F.theta_intersection_agg,
+    "kll_sketch_agg_bigint": F.kll_sketch_agg_bigint,
+    "kll_sketch_agg_float": F.kll_sketch_agg_float,
+    "kll_sketch_agg_double": F.kll_sketch_agg_double,
 }
 
 AGGREGATE_NAMES = tuple(AGGREGATES)

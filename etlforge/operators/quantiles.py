@@ -1,68 +1,57 @@
-"""Exact quantiles per group without gathering a group into one task.
+"""Exact quantiles and modes per group without gathering a group into one task.
 
-Values are range-partitioned on (group, value), so a large group is spread
-over many partitions in sorted order.  Per-partition counts (one row per
-partition and group) give each partition's rank offset; ranks inside a
-partition come from a window over that partition's share of the group only.
-The two rows around the wanted rank are then interpolated linearly, as SQL's
-``percentile_cont`` / Spark's ``percentile`` do.
-
-The ranked rows are written once to a table in the shared folder before the
-offsets are joined back, so offsets and local ranks always come from the
-same partitioning, even if a stage is recomputed after a lost executor.
+A mergeable sketch first narrows each group down to a short range of values
+that surely holds the wanted rank.  Rows below that range are only counted;
+the few inside are counted value by value, and their running totals give the
+exact answer.  Hot groups and hot values thus cost a row per partition.
+Everything is one lazy plan that reads its input twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from etlforge.session import scratch_path
-
-
-def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float,
-                   name: str, partitions: int | None = None) -> DataFrame:
-    """``groups`` + ``name``: the ``q`` quantile of non-null ``value``,
-    interpolated between the two nearest ranks."""
-    groups = list(groups)
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.select(*groups, F.col(value).cast("double").alias("__v")).where(
-        F.col("__v").isNotNull())
-    ranged = vals.repartitionByRange(n_parts, *groups, "__v").withColumn(
-        "__pid", F.spark_partition_id())
-    w_part = Window.partitionBy("__pid", *groups)
-    local = (ranged.withColumn("__lr", F.row_number().over(w_part.orderBy("__v")) - 1)
-             .withColumn("__c", F.count(F.lit(1)).over(w_part)))
-    path = scratch_path(spark, "quantile-ranks")
-    local.write.mode("overwrite").parquet(path)
-    ranked = spark.read.parquet(path)
-
-    counts = ranked.groupBy("__pid", *groups).agg(F.max("__c").alias("__c"))
-    w_g = Window.partitionBy(*groups)
-    w_before = w_g.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    counts = (counts.withColumn("__off", F.coalesce(F.sum("__c").over(w_before), F.lit(0)))
-              .withColumn("__n", F.sum("__c").over(w_g))
-              .withColumn("__pos", F.lit(q) * (F.col("__n") - 1))
-              .withColumn("__lo", F.floor("__pos"))
-              .withColumn("__hi", F.ceil("__pos"))
-              .drop("__c"))
-    c = counts.alias("c")
-    cond = None
-    for g in ["__pid", *groups]:
-        term = F.col(f"r.{g}").eqNullSafe(F.col(f"c.{g}"))
-        cond = term if cond is None else cond & term
-    joined = ranked.alias("r").join(c, cond, "inner")
-    rank = F.col("r.__lr") + F.col("c.__off")
-    picked = joined.where((rank == F.col("c.__lo")) | (rank == F.col("c.__hi"))).select(
-        *[F.col(f"r.{g}").alias(g) for g in groups], F.col("r.__v").alias("__v"),
-        rank.alias("__rank"), F.col("c.__lo").alias("__lo"), F.col("c.__hi").alias("__hi"),
-        F.col("c.__pos").alias("__pos"))
-    agg = picked.groupBy(*groups).agg(
-        F.max(F.when(F.col("__rank") == F.col("__lo"), F.col("__v"))).alias("__vlo"),
-        F.max(F.when(F.col("__rank") == F.col("__hi"), F.col("__v"))).alias("__vhi"),
-        F.first("__pos").alias("__pos"), F.first("__lo").alias("__lo"))
-    return agg.select(*groups, (F.col("__vlo") + (F.col("__vhi") - F.col("__vlo"))
-                                * (F.col("__pos") - F.col("__lo"))).alias(name))
+# The sketch's rank error is at most 1 / ACCURACY; the range reaches ten times as far.
+ACCURACY = 10_000
+MARGIN = 10 / ACCURACY
+
+
+def same_group(left: str, right: str, groups: Sequence[str]) -> Column:
+    """Whether two rows belong to the same group; NULL keys are equal."""
+    cond = F.lit(True)
+    for g in groups:
+        cond = cond & F.col(f"{left}.`{g}`").eqNullSafe(F.col(f"{right}.`{g}`"))
+    return cond
+
+
+def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float, name: str) -> DataFrame:
+    """``groups`` + ``name``: the ``q`` quantile of the non-null numbers in ``value``.
+
+    It is interpolated between the two nearest ranks, as SQL's
+    ``percentile_cont`` does.  A group without values has no row.
+    """
+    keys = [F.col(f"`{g}`") for g in groups]
+    rows = df.select(*keys, F.col(value).cast("double").alias("__v")).where("__v IS NOT NULL")
+    near = F.percentile_approx("__v", [max(q - MARGIN, 0.0), min(q + MARGIN, 1.0)], ACCURACY)
+    ranges = rows.groupBy(*keys).agg(F.count("*").alias("__n"), near.alias("__near"))
+    found = rows.alias("r").join(ranges.alias("g"), same_group("r", "g", groups)).where(F.col("__v") <= F.col("__near")[1])
+    # NULL stands for all values below the range, and comes first
+    inside = F.when(F.col("__v") >= F.col("__near")[0], F.col("__v"))
+    counts = (found.groupBy(*[F.col(f"r.`{g}`") for g in groups], "__n", inside.alias("__v")).agg(F.count("*").alias("__c")))
+    up_to = F.sum("__c").over(Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    place = F.lit(q) * (F.col("__n") - 1)
+    at = lambda rank: F.max(F.when((rank < F.col("__up_to")) & (rank >= F.col("__up_to") - F.col("__c")), F.col("__v")))
+    picked = (counts.withColumns({"__up_to": up_to, "__place": place}).groupBy(*keys)
+              .agg(at(F.floor("__place")).alias("__low"), at(F.ceil("__place")).alias("__high"), F.first("__place").alias("__place")))
+    share = F.col("__place") - F.floor("__place")
+    return picked.select(*keys, (F.col("__low") + (F.col("__high") - F.col("__low")) * share).alias(name))
+
+
+def most_frequent(df: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
+    """``groups`` + ``name``: the most frequent non-null ``value``, of equally frequent ones the greatest."""
+    keys = [F.col(f"`{g}`") for g in groups]
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("__v")).agg(F.count("*").alias("__c"))
+    return counts.groupBy(*keys).agg(F.max(F.struct("__c", "__v"))["__v"].alias(name))

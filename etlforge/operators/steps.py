@@ -11,8 +11,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
 
 from etlforge.functions.aggregates import aggregate
+from etlforge.operators.quantiles import exact_quantile, most_frequent, same_group
 
 JOIN_TYPES = {
     "inner": "inner",
@@ -164,7 +166,9 @@ def groupby_agg(df: DataFrame, groupby_cols: Sequence[str],
 
     NULL keys form one group; no keys gives one row for the whole table.
     Aggregation is partial per input partition before the shuffle, so a hot
-    key costs one combined row per partition, not all of its rows.
+    key costs one combined row per partition, not all of its rows.  ``median``
+    and ``mode`` are selected from counts of values; of equally frequent
+    values the greatest is the mode.
     """
     if isinstance(groupby_cols, str) or not isinstance(groupby_cols, Sequence):
         raise StepError("groupby_agg needs a list of 'groupby_cols'")
@@ -173,5 +177,31 @@ def groupby_agg(df: DataFrame, groupby_cols: Sequence[str],
         and not isinstance(aggregations, str) else [])
     if not pairs:
         raise StepError("groupby_agg needs a non-empty 'aggregations' object")
-    aggs = [aggregate(c, fn) for c, fn in pairs]
-    return df.groupBy(*groupby_cols).agg(*aggs)
+    apart = [i for i, (c, fn) in enumerate(pairs) if fn in ("median", "mode") and c != "*" and _is_plain(df, c, fn)]
+    if not apart:
+        return df.groupBy(*groupby_cols).agg(*[aggregate(c, fn) for c, fn in pairs])
+    return _with_selections(df, groupby_cols, pairs, apart)
+
+
+def _is_plain(df: DataFrame, column: str, function: str) -> bool:
+    """Whether the function can be computed from counts of the column's values."""
+    kind = df.select(F.col(column)).schema[0].dataType
+    return isinstance(kind, NumericType) or (function == "mode" and isinstance(kind, (StringType, BooleanType, DateType, TimestampType)))
+
+
+def _with_selections(df: DataFrame, groupby_cols: Sequence[str], pairs: Sequence[tuple[str, str]], apart: Sequence[int]) -> DataFrame:
+    """The grouping with medians and modes, which Spark would compute from all values of a group in one task.
+
+    Each is selected from counts of values and joined to its group.
+    """
+    names = df.groupBy(*groupby_cols).agg(*[aggregate(c, fn) for c, fn in pairs]).columns
+    keys = [f"__g{i}" for i in range(len(groupby_cols))] or ["__g"]
+    grouped = [F.col(c).alias(k) for c, k in zip(groupby_cols, keys)] or [F.lit(0).alias("__g")]
+    rest = [aggregate(c, fn).alias(f"__a{i}") for i, (c, fn) in enumerate(pairs) if i not in apart] or [F.count(F.lit(1)).alias("__n")]
+    result = df.groupBy(*grouped).agg(*rest) if groupby_cols else df.agg(*rest).withColumn("__g", F.lit(0))
+    for i in apart:
+        column, function = pairs[i]
+        values = df.select(*grouped, F.col(column).alias("__x"))
+        found = exact_quantile(values, keys, "__x", 0.5, f"__a{i}") if function == "median" else most_frequent(values, keys, "__x", f"__a{i}")
+        result = result.alias("l").join(found.alias("r"), same_group("l", "r", keys), "left").select("l.*", f"r.__a{i}")
+    return result.select(*(keys if groupby_cols else []), *[f"__a{i}" for i in range(len(pairs))]).toDF(*names)

@@ -84,8 +84,8 @@ def daily_distinct_customers_approx(spark: SparkSession, tables_dir: str) -> Dat
 def service_latency_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample deviation, population variance and exact median latency per service.
 
-    The median is computed by ``exact_quantile``, which ranks values through a
-    range partitioning instead of gathering a service's values in one task.
+    The median is computed by ``exact_quantile``, which selects it from counts of
+    values instead of gathering a service's values in one task.
     """
     logs = table(spark, tables_dir, "app_logs").select("service", "latency_ms")
     spread = logs.groupBy("service").agg(

@@ -24,6 +24,7 @@ from etlforge.operators.quality import with_reasons
 from etlforge.operators.quantiles import exact_quantile
 from etlforge.operators.sequences import ordered_scan
 from etlforge.operators.sessions import gap_sessions
+from etlforge.operators.steps import groupby_agg
 from etlforge.reports import sales
 
 
@@ -100,7 +101,7 @@ def test_exact_quantile_matches_numpy(spark):
         vals = [v for k, v in rows if k == g and v is not None]
         assert abs(got[g] - float(np.percentile(vals, 50))) < 1e-9
     assert "nulls" not in got
-    q90 = {r.g: r.m for r in exact_quantile(df, ["g"], "v", 0.9, "m", partitions=5).collect()}
+    q90 = {r.g: r.m for r in exact_quantile(df, ["g"], "v", 0.9, "m").collect()}
     hot = [v for k, v in rows if k == "hot"]
     assert abs(q90["hot"] - float(np.percentile(hot, 90))) < 1e-9
 
@@ -223,3 +224,21 @@ def test_a_merge_staged_for_an_earlier_table_is_ignored(spark, tmp_path, monkeyp
     sales.archive_sales(frame(sale(4, 40, 2)), archive, "third")
     got = spark.read.parquet(archive).collect()
     assert sorted((r.transaction_id, r.sales_amount) for r in got) == [(1, 11), (3, 30), (4, 40)]
+
+
+def test_grouped_medians_and_modes_match_the_built_in_ones(spark):
+    rnd = random.Random(8)
+    rows = [(rnd.choice(["hot", "hot", "hot", "b", None]), rnd.choice([None, 1.5, float("nan"), rnd.gauss(0, 1e6)]),
+             rnd.choice([7, 7, 7, rnd.randint(0, 10**6)]), rnd.choice("xxyz")) for _ in range(4000)]
+    rows += [("nothing", None, 5, None), ("hot", -float("inf"), 5, None)]
+    df = spark.createDataFrame(rows, "g string, v double, n int, s string").withColumn("d", F.expr("CAST(n AS DECIMAL(38,20)) / 7"))
+    pairs = [("v", "median"), ("n", "count"), ("n", "median"), ("d", "median"), ("n", "mode"), ("s", "mode"), ("v", "max")]
+    for keys in (["g"], []):
+        got = groupby_agg(df, keys, pairs)
+        want = df.groupBy(*keys).agg(F.median("v"), F.count("n"), F.median("n"), F.median("d"), F.mode("n"), F.mode("s"), F.max("v"))
+        assert got.columns == [*keys, *(f"{c}_{fn}" for c, fn in pairs)]
+        in_order = lambda df: sorted(tuple(f"{x:.12g}" if isinstance(x, float) else str(x) for x in r) for r in df.collect())
+        assert in_order(got) == in_order(want)
+    assert not any(node in got._jdf.queryExecution().optimizedPlan().toString() for node in ("median(", "mode("))
+    empty = groupby_agg(df.limit(0), [], [("v", "median")]).collect()
+    assert len(empty) == 1 and empty[0][0] is None
