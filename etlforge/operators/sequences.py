@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from etlforge.session import saved
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
     r = right
@@ -81,3 +83,19 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                              .otherwise(F.coalesce(lc, F.lit(0)) + F.coalesce(bc, F.lit(0))))
     helper = [c for c in out.columns if c.startswith("__")]
     return out.drop(*helper)
+
+
+def numbered(df: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:
+    """``df`` with the numbers after ``after`` in the column ``name``, without gaps, in the order of a column.
+
+    Rows are dealt by ranges and numbered range by range; only the ranges'
+    sizes are put together.  The rows are written once, so that a lost
+    executor cannot number them anew.
+    """
+    ranged = (df.repartitionByRange(order).withColumn("__range", F.spark_partition_id())
+              .withColumn("__place", F.row_number().over(Window.partitionBy("__range").orderBy(order))).transform(saved, "numbered-rows"))
+    sizes = ranged.groupBy("__range").agg(F.count("*").alias("__n"))
+    before = F.sum("__n").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1))  # one row a range
+    starts = sizes.select("__range", F.coalesce(before, F.lit(0)).alias("__before"))
+    return ranged.join(F.broadcast(starts), "__range").select(
+        (F.col("__before") + F.col("__place") + F.lit(after)).cast("long").alias(name), *df.columns)
