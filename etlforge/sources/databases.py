@@ -51,6 +51,12 @@ def execute(link: JavaObject, *statements: str) -> None:
         statement.close()
 
 
+def _without_ranges(options: Mapping[str, str], table: str) -> dict[str, str]:
+    """The options for another table, without those that part a read."""
+    ranges = ("partitionColumn", "lowerBound", "upperBound", "numPartitions")
+    return {**{k: v for k, v in options.items() if k not in ranges}, "dbtable": table}
+
+
 def _new_name(table: str) -> str:
     """A name that no table bears yet, in the schema of ``table``."""
     parts = re.findall(r'"[^"]*"|[^."]+', table)
@@ -81,7 +87,7 @@ def replace_table(df: DataFrame, options: Mapping[str, str]) -> None:
     rename = "RENAME TABLE {} TO {}" if options["url"].startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
     own_name = lambda name: re.findall(r'"[^"]*"|[^."]+', name)[-1]
     try:
-        df.write.format("jdbc").options(**{**options, "dbtable": new}).save()
+        df.write.format("jdbc").options(**_without_ranges(options, new)).save()
         with connection(spark, options) as link:
             there = _exists(link, table)
             link.setAutoCommit(False)
@@ -105,8 +111,7 @@ def replace_table(df: DataFrame, options: Mapping[str, str]) -> None:
 # ---------------------------------------------------------------- reading
 
 def _load(spark: SparkSession, options: Mapping[str, str], table: str | None = None) -> DataFrame:
-    own = {k: v for k, v in options.items() if k not in ("partitionColumn", "numPartitions")}
-    return spark.read.format("jdbc").options(**{**own, "dbtable": table or options["dbtable"]}).load()
+    return spark.read.format("jdbc").options(**_without_ranges(options, table or options["dbtable"])).load()
 
 
 def primary_key(spark: SparkSession, options: Mapping[str, str]) -> str | None:
@@ -214,7 +219,7 @@ def read_matching(keys: DataFrame, options: Mapping[str, str], columns: Mapping[
     spark, own = keys.sparkSession, _new_name(options["dbtable"])
     wanted = keys.select(*[f"`{key}`" for key in columns]).dropna().distinct()
     try:
-        wanted.write.format("jdbc").options(**{**options, "dbtable": own}).save()
+        wanted.write.format("jdbc").options(**_without_ranges(options, own)).save()
         equal = " AND ".join(f'k."{key}" = t."{column}"' for key, column in columns.items())
         query = f"(SELECT t.* FROM (SELECT * FROM {options['dbtable']}) t WHERE EXISTS (SELECT 1 FROM {own} k WHERE {equal})) matching"
         return saved(read_table(spark, {**options, "dbtable": query}), "matching-rows")

@@ -20,7 +20,7 @@ def database(table: str, **options: str) -> dict:
 
 
 def options_of(endpoint: dict) -> dict:
-    return {"url": endpoint["url"], "dbtable": endpoint["table"], **endpoint["options"]}
+    return {"url": endpoint["url"], "dbtable": endpoint["table"], "pushDownPredicate": "false"}
 
 
 def load(df, endpoint: dict) -> None:
@@ -97,7 +97,7 @@ def test_text_keys_are_parted_by_hash():
 
 
 def test_a_join_takes_only_matching_rows_from_the_database(spark, tmp_path, monkeypatch):
-    people = database("people")
+    people = database("people", partitionColumn="who")
     load(spark.range(3000).selectExpr("id AS who", "id * 2 AS twice"), people)
     spark.createDataFrame([(5,), (5,), (None,), (2999,), (9999,)], "id long").write.parquet(f"{tmp_path}/left")
     read, fetched = databases.read_matching, []
