@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,4 +81,24 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return spark.read.schema(df.schema).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    _saved[written] = path
+    return written
+
+
+# Where each table that ``saved`` returned lies
+_saved: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``saved`` returned, once everything built from them is written.
+
+    Spark deletes a finished query's shuffle files when the driver's memory is
+    tidied up, so that is asked for too: long jobs would otherwise fill the disks.
+    """
+    for table in tables:
+        spark, path = table.sparkSession, _saved.pop(table)
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    if tables:
+        tables[0].sparkSession._jvm.System.gc()
