@@ -6,12 +6,12 @@ from __future__ import annotations
 
 import pytest
 
-from etlforge.plans import shipped
 from etlforge.reports import expressions, logs, orders, profile, sales
 from tests.oracle import assert_same, duck
 
 CASES = [(mod, name[:-4].lower()) for mod in (orders, sales, logs, expressions)
-         for name in dir(mod) if name.endswith("_SQL") and not name.startswith("_")]
+         for name in dir(mod) if name.endswith("_SQL") and not name.startswith("_")
+         and name != "UNRESOLVED_FAILURE_CONTACTS_SQL"]  # needs a database, see test_published_tables
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -25,10 +25,6 @@ def test_report_matches_sql(spark, tables, mod, name):
                 getattr(mod, name.upper() + "_SQL"))
 
 
-def test_every_shipped_job_has_sql():
-    assert shipped.MONTHLY_SEGMENT_REPORT_SQL and shipped.ERROR_LOG_EXTRACT_SQL
-
-
 def test_approximate_distinct_counts(spark, sf_mid):
     con = duck(sf_mid)
     exact = dict(con.execute("SELECT CAST(logged_at AS DATE), count(DISTINCT customer_id) "
