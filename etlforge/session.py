@@ -91,14 +91,19 @@ _saved: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def discard(*tables: DataFrame) -> None:
-    """Delete tables that ``saved`` returned, once everything built from them is written.
-
-    Spark deletes a finished query's shuffle files when the driver's memory is
-    tidied up, so that is asked for too: long jobs would otherwise fill the disks.
-    """
+    """Delete tables that ``saved`` returned, once everything built from them is written."""
     for table in tables:
         spark, path = table.sparkSession, _saved.pop(table)
         target = spark._jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
     if tables:
-        tables[0].sparkSession._jvm.System.gc()
+        free_shuffles(tables[0].sparkSession)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished queries deleted.
+
+    Spark does so when the driver's memory is tidied up, which long jobs may
+    not see before the disks are full.
+    """
+    spark._jvm.System.gc()
