@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from etlforge.llm.tokens import hash_tokens, words_only
-from etlforge.session import saved
+from etlforge.llm.tokens import hash_tokens, mix, words_only
+from etlforge.session import discard, free_shuffles, saved
 
 # Hashes that stand for the end of a text, and for its start as a context.
 END, START = np.uint64(1), np.uint64(2)
@@ -19,31 +20,39 @@ END, START = np.uint64(1), np.uint64(2)
 RELIABLE = 5
 
 
-def word_pairs(docs: DataFrame) -> DataFrame:
+def word_pairs(docs: DataFrame, part: int, parts: int) -> DataFrame:
     """How often each word follows each other in each text: id, context, word, n.
 
-    ``docs`` has ``id`` and ``text``.  Words are 64-bit hashes.  Every text
-    ends with a word of its own, so an empty text has one pair.
+    ``docs`` has ``id`` and ``text``; without ``id``, texts are counted
+    together.  Words are 64-bit hashes.  Every text ends with a word of its
+    own, so an empty text has one pair.  Only contexts of one of ``parts``
+    equal ranges of hashes are returned.
     """
+    apart = "id" in docs.columns
+
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.slice(at, 500)
+            for at in range(0, len(batch), 1000):
+                rows = batch.slice(at, 1000)
                 hashes, bounds = hash_tokens(rows["text"], words_only())
                 texts = np.arange(len(rows))
-                text = np.insert(np.repeat(texts, np.diff(bounds)), bounds[1:], texts)
                 word = np.insert(hashes, bounds[1:], END)
                 context = np.roll(word, 1)
                 context[bounds[:-1] + texts] = START
-                order = np.lexsort((word, context, text))
+                mine = np.flatnonzero((mix(context) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32) == part)
+                context, word = context[mine], word[mine]
+                text = np.repeat(texts, np.diff(bounds) + 1)[mine] if apart else np.zeros(len(mine), np.int64)
+                # Equal pairs of a text share a hash, so sorting by it brings them together.
+                order = np.argsort(mix(mix(context) + word) + text.astype(np.uint64))
                 text, context, word = text[order], context[order], word[order]
-                new = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (context[1:] != context[:-1]) | (word[1:] != word[:-1])])
-                yield pa.RecordBatch.from_arrays([
-                    rows["id"].take(pa.array(text[new])), pa.array(context[new].view(np.int64)),
-                    pa.array(word[new].view(np.int64)), pa.array(np.diff(np.r_[new, len(word)]).astype(np.int32))],
-                    names=["id", "context", "word", "n"])
+                differs = (context[1:] != context[:-1]) | (word[1:] != word[:-1]) | (text[1:] != text[:-1])
+                new = np.flatnonzero(np.r_[np.ones(min(len(word), 1), bool), differs])
+                found = {"context": pa.array(context[new].view(np.int64)), "word": pa.array(word[new].view(np.int64)),
+                         "n": pa.array(np.diff(np.r_[new, len(word)]).astype(np.int32))}
+                yield pa.RecordBatch.from_pydict({"id": rows["id"].take(pa.array(text[new])), **found} if apart else found)
 
-    return docs.mapInArrow(pairs, f"id {docs.schema['id'].dataType.simpleString()}, context long, word long, n int")
+    own = f"id {docs.schema['id'].dataType.simpleString()}, " if apart else ""
+    return docs.mapInArrow(pairs, own + "context long, word long, n int")
 
 
 def good_turing(classes: dict[int, int]) -> dict[int, float]:
@@ -64,16 +73,17 @@ def good_turing(classes: dict[int, int]) -> dict[int, float]:
 
 @dataclass
 class KatzModel:
-    """Tables of the model, each partitioned by hash when it is joined.
+    """Tables of the model.
 
-    ``words``: word, count, chance.  ``pairs``: context, word, chance.
-    ``contexts``: context, backoff.  ``unknown`` is the chance of all words
-    never seen, which count as one.  For every context the chances of all
-    words and of the unknown one sum to 1.
+    ``words``: word, count, chance.  ``pairs``: context, word, chance and the
+    word's own count, in one table for each range of contexts.  ``contexts``:
+    context, backoff.  ``unknown`` is the chance of all words never seen,
+    which count as one.  For every context the chances of all words and of the
+    unknown one sum to 1.
     """
 
     words: DataFrame
-    pairs: DataFrame
+    pairs: list[DataFrame]
     contexts: DataFrame
     unknown: float
     tokens: int
@@ -81,22 +91,32 @@ class KatzModel:
     def score(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         """Per id: ``n_tokens``, ``n_known``, ``base_score`` (add-one word model) and ``score``, in log10.
 
-        Each pair is looked up once for the whole table: its own chance if it
-        was seen, else the context's backoff weight times the word's chance.
-        NULL texts are empty; rows that repeat an id add up.
+        A pair that was seen has its own chance.  Any other backs off to the
+        word alone, times the context's backoff weight, and a word never seen
+        to the chance of unknown words.  Each range of contexts is looked up
+        in a pass of its own over the texts, so that the pairs of all texts
+        never lie on the disks together.  NULL texts are empty; rows that
+        repeat an id add up.
         """
-        found = saved(word_pairs(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))), "word-pairs")
-        different = self.words.count()
-        chances = (found.select("context", "word").distinct()
-                   .join(self.pairs, ["context", "word"], "left").join(self.words.withColumnRenamed("chance", "alone"), "word", "left")
-                   .join(self.contexts, "context", "left"))
-        lower = F.coalesce("backoff", F.lit(1.0)) * F.coalesce("alone", F.lit(self.unknown))
-        base = (F.coalesce("count", F.lit(0)) + 1) / F.lit(float(self.tokens + different + 1))
-        chances = chances.select("context", "word", F.col("count").isNotNull().cast("int").alias("known"),
-                                 F.log10(base).alias("base"), F.log10(F.coalesce("chance", lower)).alias("full"))
-        return (found.join(chances, ["context", "word"]).groupBy(F.col("id").alias(id_col))
-                .agg(F.sum("n").alias("n_tokens"), F.sum(F.col("n") * F.col("known")).alias("n_known"),
-                     F.sum(F.col("n") * F.col("base")).alias("base_score"), F.sum(F.col("n") * F.col("full")).alias("score")))
+        texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+        size = F.lit(float(self.tokens + self.words.count() + 1))
+        n, base = F.col("n"), F.log10((F.coalesce("count", F.lit(0)) + 1) / size)
+        sums = [F.sum("n").alias("n"), F.sum(F.when(F.col("count").isNotNull(), n).otherwise(0)).alias("known"),
+                F.sum(n * base).alias("base"), F.sum(n * F.log10("chance")).alias("full")]
+        found = []
+        for part, pairs in enumerate(self.pairs):
+            # Seen pairs add up by text at once; only the others keep their words.
+            unseen = lambda name: F.when(F.col("chance").isNull(), F.col(name)).alias(name)
+            found.append(word_pairs(texts, part, len(self.pairs)).join(pairs, ["context", "word"], "left")
+                         .groupBy("id", unseen("context"), unseen("word")).agg(*sums).transform(saved, "pair-scores"))
+            free_shuffles(docs.sparkSession)
+        rows = reduce(DataFrame.union, found)
+        chance = F.coalesce("backoff", F.lit(1.0)) * F.coalesce("alone", F.lit(self.unknown))
+        backed_off = (rows.where("word IS NOT NULL").select("id", "context", "word", "n")
+                      .join(self.words.withColumnRenamed("chance", "alone"), "word", "left").join(self.contexts, "context", "left")
+                      .withColumn("chance", chance).groupBy("id").agg(*sums))
+        return (rows.where("word IS NULL").select("id", "n", "known", "base", "full").union(backed_off).groupBy(F.col("id").alias(id_col))
+                .agg(F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("full").alias("score")))
 
 
 def _discounted(count: Column, discounts: dict[int, float]) -> Column:
@@ -104,27 +124,38 @@ def _discounted(count: Column, discounts: dict[int, float]) -> Column:
     return count * F.when(count <= RELIABLE, kept).otherwise(1.0)
 
 
-def fit_katz(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> KatzModel:
+def fit_katz(docs: DataFrame, text_col: str = "text", passes: int = 6) -> KatzModel:
     """Count words and word pairs of all texts and turn them into a backoff model.
 
     Pairs are discounted by Good-Turing; the mass this frees in a context goes
     to the words not seen there, in proportion to their own chances.  Single
     words keep all but the Good-Turing mass of unseen words, which is the
     share of words seen once.  Without texts all words are unknown.
+
+    The texts are read ``passes`` times, each time for another range of
+    contexts: more passes need less disk for shuffles at a time.
     """
-    found = word_pairs(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")))
-    pairs = found.groupBy("context", "word").agg(F.sum("n").alias("count")).transform(saved, "pair-counts")
-    words = pairs.groupBy("word").agg(F.sum("count").alias("count"))
+    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    counts = []
+    for part in range(passes):
+        counts.append(word_pairs(texts, part, passes).groupBy("context", "word").agg(F.sum("n").alias("count")).transform(saved, "pair-counts"))
+        free_shuffles(docs.sparkSession)
+    pairs = reduce(DataFrame.union, counts)
+    words = pairs.groupBy("word").agg(F.sum("count").alias("count")).transform(saved, "word-counts")
     tokens, once = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") == 1, 1))).first()
     unknown = min(max(once, 1) / max(tokens, 1), 0.5) if tokens else 1.0
-    words = words.withColumn("chance", F.col("count") / F.lit(float(max(tokens, 1))) * (1 - unknown)).transform(saved, "word-chances")
+    words = words.withColumn("chance", F.col("count") / F.lit(float(max(tokens, 1))) * (1 - unknown))
     classes = {r["count"]: r["n"] for r in pairs.where(F.col("count") <= RELIABLE + 1).groupBy("count").agg(F.count("*").alias("n")).collect()}
-    kept = _discounted(F.col("count"), good_turing(classes))
-    seen = pairs.withColumn("kept", kept).join(words.select("word", F.col("chance").alias("alone")), "word")
-    contexts = seen.groupBy("context").agg(
-        F.sum("count").alias("total"), F.sum("kept").alias("kept"), F.sum("alone").alias("covered"))
-    # A context whose pairs are all trusted frees nothing; it keeps half a count back.
-    total = F.when(F.col("kept") < F.col("total"), F.col("total")).otherwise(F.col("kept") + 0.5)
-    contexts = contexts.select("context", total.alias("total"), ((1 - F.col("kept") / total) / (1 - F.col("covered"))).alias("backoff")).transform(saved, "contexts")
-    chances = pairs.join(contexts, "context").select("context", "word", (kept / F.col("total")).alias("chance"))
-    return KatzModel(words, chances.transform(saved, "pair-chances"), contexts.select("context", "backoff"), unknown, tokens)
+    kept = _discounted(F.col("n"), good_turing(classes))
+    chances, contexts = [], []
+    for part in counts:
+        seen = part.withColumnRenamed("count", "n").join(words, "word").withColumn("kept", kept)
+        sums = seen.groupBy("context").agg(F.sum("n").alias("total"), F.sum("kept").alias("all_kept"), F.sum("chance").alias("covered"))
+        # A context whose pairs are all trusted frees nothing; it keeps half a count back.
+        total = F.when(F.col("all_kept") < F.col("total"), F.col("total")).otherwise(F.col("all_kept") + 0.5)
+        contexts.append(sums.select("context", total.alias("total"), ((1 - F.col("all_kept") / total) / (1 - F.col("covered"))).alias("backoff"))
+                        .transform(saved, "contexts"))
+        chances.append(seen.join(contexts[-1], "context").select("context", "word", "count", (F.col("kept") / F.col("total")).alias("chance"))
+                       .transform(saved, "pair-chances"))
+        discard(part)
+    return KatzModel(words, chances, reduce(DataFrame.union, contexts).select("context", "backoff"), unknown, tokens)
