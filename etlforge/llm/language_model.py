@@ -122,21 +122,26 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 6, rate: float =
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  per_language: int = 400, bytes_each: int = 1024) -> LanguageModel:
+                  per_language: int = 400, windows_each: int = 4) -> LanguageModel:
     """Learn from documents whose language is given.
 
     At most ``per_language`` documents of each language, drawn by a hash of
-    their id, are learned from, and of each the first ``bytes_each`` bytes.
+    their id, are learned from, and of each ``windows_each`` windows that a
+    hash spreads over the whole text.
     Rows without an id, text or language are left out.  With one language only
     every text gets it; without any, every text is ``und``.
     """
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     usable = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     # A first cut by hash leaves about twice the rows wanted, however many a language has.
-    counts = usable.groupBy("lang").agg(F.count("*").alias("n"))
+    # Only languages with many documents need it, so a bounded list of counts is sent around.
+    counts = usable.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(1000)
     share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
-    few = usable.select("id", "lang").join(counts, "lang").where(share < (2 * per_language + 100) / F.col("n"))
+    few = usable.select("id", "lang").join(F.broadcast(counts), "lang", "left").where(
+        F.coalesce(share < (2 * per_language + 100) / F.col("n"), F.lit(True)))
     chosen = few.select("id", "lang").withColumn("place", place).where(F.col("place") <= per_language)
+    room = F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1
+    parts = F.array(*[F.substr("text", (F.pmod(F.xxhash64("id", F.lit(n)), room) + 1).cast("int"), F.lit(WINDOW)) for n in range(windows_each)])
     rows = (usable.join(F.broadcast(chosen.select("id")), "id", "left_semi")
-            .select("id", "lang", F.substring("text", 1, bytes_each).alias("text")).orderBy("id", "lang", "text").toArrow())
-    return train([t.encode()[:bytes_each] for t in rows["text"].to_pylist()], rows["lang"].to_pylist())
+            .select("id", "lang", F.explode(F.array_distinct(parts)).alias("text")).orderBy("id", "lang", "text").toArrow())
+    return train([t.encode()[:WINDOW] for t in rows["text"].to_pylist()], rows["lang"].to_pylist())
