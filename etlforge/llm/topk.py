@@ -7,8 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Vectors on each side of a tile: 500 x 20,000 products are 80 MB at most.
-QUERY_BLOCK, SHARD_BLOCK = 500, 20_000
+# Queries and vectors that meet in one task.
+QUERY_BLOCK, SHARD_BLOCK = 10_000, 20_000
+# Queries multiplied at a time: 500 x 20,000 products are 80 MB.
+TILE = 500
 # Top lists merged at a time.
 FAN_IN = 16
 
@@ -43,8 +45,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str =
     do not depend on the order of addition.  Rows for which ``is_query`` holds
     are searched against all rows but those with their own id.
 
-    Queries and vectors are cut into blocks by hash; every pair of blocks is
-    one matrix product in one task, which keeps ``k`` rows per query.  The
+    Queries and vectors are cut into blocks by hash; every pair of blocks
+    meets in one task, which multiplies them tile by tile and keeps ``k`` rows
+    per query.  The
     lists are then merged ``FAN_IN`` at a time.  Returns query_id, rank (from
     1), vec_id and score; ties go to the smaller id.  Vectors that are NULL or
     hold NULL, NaN or infinity take no part; vectors of different length do
@@ -68,10 +71,12 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str =
             width = left["size"][0].as_py()
             matrix = lambda t: t["v"].combine_chunks().flatten().to_numpy().reshape(len(t), width)
             ids, asking, shard = right["id"].to_numpy(), left["id"].to_numpy(), left["shard"][0].as_py()
-            for row, found, scores in best_of_tile(matrix(left), matrix(right), asking, ids, k):
-                out["query_id"].append(int(asking[row]))
-                out["shard"].append(shard)
-                out["top"].append([{"order": -s, "id": i} for s, i in zip(scores.tolist(), ids[found].tolist())])
+            queries, vectors = matrix(left), matrix(right)
+            for at in range(0, len(queries), TILE):
+                for row, found, scores in best_of_tile(queries[at:at + TILE], vectors, asking[at:at + TILE], ids, k):
+                    out["query_id"].append(int(asking[at + row]))
+                    out["shard"].append(shard)
+                    out["top"].append([{"order": -s, "id": i} for s, i in zip(scores.tolist(), ids[found].tolist())])
         return pa.table(out, schema=pa.schema([("query_id", pa.int64()), ("shard", pa.int32()),
                                                ("top", pa.list_(pa.struct([("order", pa.int64()), ("id", pa.int64())])))]))
 
