@@ -21,32 +21,30 @@ def unescape(text: Column) -> Column:
 
 
 def reply_paths(messages: DataFrame) -> DataFrame:
-    """Every path from a root to a leaf: ``leaf`` and ``path``, the message ids in order.
+    """Every message on a path from a root to a leaf: ``leaf``, ``id`` and ``above``, its distance from the leaf.
 
     ``messages`` has ``id`` and ``parent`` (NULL for a root).  Each self-join
-    doubles the stretch of ancestors that a message knows, so a tree of depth
-    d takes log2(d) joins.  Messages below a missing parent or on a cycle have
-    no root and no path.
+    doubles how far up a message sees, so a tree of depth d takes log2(d)
+    joins.  The views of all joins together then lead from each leaf to its
+    ancestors, in steps of falling powers of two.  Messages below a missing
+    parent or on a cycle have no root and no path.
     """
-    leaves = (messages.select("id").join(messages.select(F.col("parent").alias("id")).distinct(), "id", "left_anti")
-              .withColumn("leaf", F.lit(True)))
-    reach = (messages.select("id", F.col("parent").alias("up"), F.array("id").alias("path"))
-             .join(leaves, "id", "left").transform(saved, "text-step"))
-    rounds, found = 0, []
-    total = messages.count()
-    while True:
-        found.append(reach.where("leaf AND up IS NULL").select(F.col("id").alias("leaf"), "path"))
-        waiting = reach.where("up IS NOT NULL")
-        if (1 << rounds) > total or waiting.where("leaf").isEmpty():
-            break
-        above = reach.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("path").alias("before"))
-        joined = waiting.join(above, "up").select("id", F.col("next").alias("up"), F.concat("before", "path").alias("path"), "leaf")
-        # Messages that have reached their root are still asked by those below them.
-        reach = joined.union(reach.where("up IS NULL").select("id", "up", "path", F.lit(None).cast("boolean"))).transform(saved, "text-step")
-        rounds += 1
-    paths = found[0]
-    for more in found[1:]:
-        paths = paths.union(more)
+    parents = messages.select(F.col("parent").alias("id")).distinct()
+    view = messages.select("id", F.col("parent").alias("up")).transform(saved, "reply-view")
+    views, total = [view], view.count()
+    while (1 << len(views)) <= 2 * total and not view.where("up IS NOT NULL").isEmpty():
+        beyond = view.select(F.col("id").alias("up"), F.col("up").alias("next"))
+        # Messages that see past their root are still asked by those below them.
+        view = (view.where("up IS NOT NULL").join(beyond, "up").select("id", F.col("next").alias("up"))
+                .union(view.where("up IS NULL")).transform(saved, "reply-view"))
+        views.append(view)
+    paths = (view.where("up IS NULL").join(parents, "id", "left_anti")
+             .select(F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("above")))
+    for level in reversed(range(len(views) - 1)):
+        here = F.struct("id", "above")
+        there = F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("id"), (F.col("above") + (1 << level)).alias("above")))
+        paths = (paths.join(views[level].where("up IS NOT NULL"), "id", "left")
+                 .select("leaf", F.inline(F.array_compact(F.array(here, there)))))
     return paths
 
 
@@ -63,8 +61,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, learn_from: str =
     and ``length`` in code points.  Texts and roles are escaped reversibly.
     NULL texts and roles are empty.  An empty table gives no rows.
     """
-    paths = reply_paths(messages.select("id", "parent"))
-    steps = paths.select("leaf", F.posexplode("path").alias("at", "id"))
+    steps = reply_paths(messages.select("id", "parent")).select("leaf", "id", (-F.col("above")).alias("at"))
     turn = messages.select("id", "tree", "score", (F.coalesce("role", F.lit("")) == learn_from).alias("learned"),
                            F.concat(F.lit("<|"), escape(F.col("role")), F.lit("|>\n")).alias("opening"),
                            escape(F.col("text")).alias("text"))
