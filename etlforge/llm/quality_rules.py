@@ -82,7 +82,10 @@ def judge_texts(docs: DataFrame, text_col: str = "text", max_character_distance:
 
     Texts of fewer than ``min_characters`` or ``min_words`` are not held
     against the matching histogram, as a few words fill it too thinly; their
-    distance is NULL.  A NULL or empty text has no words and fails.  Each row
+    distance is NULL.  So is that of texts with mostly letters outside ASCII,
+    as all references are of languages in Latin script (English, German,
+    French, Spanish).  Long texts in other languages of that script stray from
+    all of them; raise ``max_word_distance`` to keep such texts.  A NULL or empty text has no words and fails.  Each row
     is judged alone, so repeated rows get the same verdict and an empty table
     gives none.  Only built-in functions run; nothing is shuffled.
     """
@@ -120,14 +123,15 @@ def judge_texts(docs: DataFrame, text_col: str = "text", max_character_distance:
     found = F.transform(F.array(*map(F.lit, every_word)),
                         lambda word: (F.size("common") - F.size(F.array_remove("common", word))) / F.greatest("n_words", F.lit(1)))
     rest = 1 - F.size("common") / F.greatest("n_words", F.lit(1))
-    df = df.withColumn("word_shares", F.when(F.col("n_words") >= min_words, F.concat(found, F.array(rest))))
+    latin = 2 * F.col("others") < size
+    df = df.withColumn("word_shares", F.when((F.col("n_words") >= min_words) & latin, F.concat(found, F.array(rest))))
 
     def word_reference(language: str) -> list[float]:
         shares = [COMMON_WORDS[language].get(word, 0) / 1000 for word in every_word]
         return [*shares, 1 - sum(shares)]
 
     df = df.withColumns({
-        "character_distance": F.when(F.col("word_chars") >= min_characters, F.least(
+        "character_distance": F.when((F.col("word_chars") >= min_characters) & latin, F.least(
             *[_divergence(F.col("character_shares"), list(shares)) for shares in CHARACTER_SHARES.values()])),
         "word_distance": F.least(*[_divergence(F.col("word_shares"), word_reference(name)) for name in COMMON_WORDS]),
         "base_failed": (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
