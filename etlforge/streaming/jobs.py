@@ -40,6 +40,11 @@ ORDER_UPDATES_SCHEMA = (
     "change_seq BIGINT, order_id BIGINT, op STRING, changed_at TIMESTAMP, customer_id BIGINT, "
     "order_date DATE, order_status STRING, total_amount DECIMAL(12,2), payment_method STRING")
 
+# Extracted errors: requests without their bodies
+ERROR_LOGS_SCHEMA = (
+    "log_id BIGINT, logged_at TIMESTAMP, ingested_at TIMESTAMP, service STRING, host STRING, "
+    "method STRING, path STRING, status_code INT, latency_ms DOUBLE, customer_id BIGINT, is_error BOOLEAN")
+
 LOG_LATENESS = "72 hours"
 TILL_LATENESS = "2 hours"
 SESSION_GAP = "30 minutes"
@@ -74,29 +79,79 @@ def _unique_logs(spark: SparkSession, source: str, max_files: int | None) -> Dat
     return logs.withWatermark("logged_at", LOG_LATENESS).dropDuplicatesWithinWatermark(["log_id"])
 
 
+# ---------------------------------------------------------------- tables with one row per id
+
+# Ids that share a partition
+ID_BUCKET = 1 << 20
+PARTITIONS = ("id_bucket", "load_id", "batch_id")
+
+
+def _begin_table(spark: SparkSession, target: str, schema: StructType) -> None:
+    """Make sure that the table at ``target`` can be read; its rows stay."""
+    schema = StructType(schema.fields).add("id_bucket", "long").add("load_id", "string").add("batch_id", "long")
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*PARTITIONS).parquet(target)
+
+
+def _insert_new(rows: DataFrame, target: str, key: str, load_id: str, batch_id: int) -> None:
+    """Add the rows whose ``key`` the table lacks, one for each key.
+
+    The table is partitioned by ranges of 2^20 ids, by load and by
+    micro-batch.  A batch is deduplicated, then anti-joined with the rows of
+    the id ranges it touches, whichever load wrote them.  New rows go to a
+    staging folder and then replace the batch's own partitions, so a replayed
+    batch rewrites exactly its own rows.
+    """
+    spark = rows.sparkSession
+    fresh = dedupe_by_key(rows, [key]).withColumn("id_bucket", F.floor(F.col(key) / F.lit(ID_BUCKET)))
+    own = (F.col("load_id") == load_id) & (F.col("batch_id") == batch_id)
+    known = StructType([rows.schema[key]]).add("id_bucket", "long").add("load_id", "string").add("batch_id", "long")
+    present = (spark.read.schema(known).parquet(target)
+               .where(~own & F.col("id_bucket").isin(touched_keys(fresh, "id_bucket"))).select("id_bucket", key))
+    fresh = fresh.join(present, ["id_bucket", key], "left_anti").withColumns(
+        {"load_id": F.lit(load_id), "batch_id": F.lit(batch_id).cast("long")})
+    staging = f"{target}-staging/load_id={load_id}/batch_id={batch_id}"
+    fresh.write.mode("overwrite").parquet(staging)
+    (spark.read.schema(fresh.schema).parquet(staging).repartition("id_bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(target))
+
+
+def _load_id(checkpoint: str) -> str:
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+
+def start_insert(stream: DataFrame, target: str, key: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Add each row of a stream to a table unless its ``key`` is there already.
+
+    No row is too late: copies are found in the table, not in state that a
+    watermark bounds.  ``read_partitioned_table`` reads the table.
+    """
+    _begin_table(stream.sparkSession, target, stream.schema)
+    return _start(stream, checkpoint, available_now, batch_writer=lambda batch, batch_id: _insert_new(
+        batch, target, key, _load_id(checkpoint), batch_id))
+
+
 # ---------------------------------------------------------------- logs
 
 def start_error_log_extract(spark: SparkSession, source: str, target: str, checkpoint: str,
                             available_now: bool = True, max_files: int | None = None
                             ) -> StreamingQuery:
-    """Requests with status >= 400, each once, bodies removed, flagged at 500,
-    appended to a Parquet table."""
+    """Requests with status >= 400, each once however late, bodies removed,
+    flagged at 500, added to a table (see ``start_insert``)."""
     logs = landed_files(spark, source, APP_LOGS_SCHEMA, max_files)
     errors = (logs.where(F.col("status_code") >= 400)
-              .withWatermark("logged_at", LOG_LATENESS)
-              .dropDuplicatesWithinWatermark(["log_id"])
               .drop("request_body", "response_body")
               .withColumn("is_error", F.col("status_code") >= 500))
-    return _start(errors, checkpoint, available_now, target=target)
+    return start_insert(errors, target, "log_id", checkpoint, available_now)
 
 
 def start_dedupe_app_logs(spark: SparkSession, source: str, target: str, checkpoint: str,
                           available_now: bool = True, max_files: int | None = None
                           ) -> StreamingQuery:
-    """Every request once, first arrival kept; state per id is bounded by
-    the 72-hour watermark."""
-    return _start(_unique_logs(spark, source, max_files), checkpoint, available_now,
-                  target=target)
+    """Every request once, however late it or its copies arrive, added to a
+    table (see ``start_insert``)."""
+    logs = landed_files(spark, source, APP_LOGS_SCHEMA, max_files)
+    return start_insert(logs, target, "log_id", checkpoint, available_now)
 
 
 def start_error_counts_per_minute(spark: SparkSession, source: str, target: str,
@@ -152,7 +207,6 @@ def start_hourly_revenue(spark: SparkSession, source: str, target: str, checkpoi
     return _start(out, checkpoint, available_now, target=target)
 
 
-TXN_ID_BUCKET = 1 << 20
 # What Spark says of files without a sound Parquet footer
 BROKEN_FILE = ("is not a Parquet file", "can not read FileMetaData")
 FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -184,16 +238,9 @@ def start_store_txns_load(spark: SparkSession, source: str, target: str, rejects
     cannot be reached fails its batch, which the next start tries again.  A micro-batch looks up the
     schemas of at most ``max_files`` files.
 
-    The table is partitioned by ranges of 2^20 transaction ids, by load and by
-    micro-batch.  Each batch is deduplicated, then anti-joined with the rows
-    of the id ranges it touches, whichever load wrote them.  New rows go to a
-    staging folder and then replace the batch's own partitions, so a replayed
-    batch rewrites exactly its own rows.
+    New rows are added as in ``start_insert``.
     """
-    table_schema = f"{STORE_TXNS_SCHEMA}, id_bucket BIGINT, load_id STRING, batch_id BIGINT"
-    load_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
-    keys = ["id_bucket", "load_id", "batch_id"]
-    spark.createDataFrame([], table_schema).write.mode("append").partitionBy(*keys).parquet(target)
+    _begin_table(spark, target, StructType.fromDDL(STORE_TXNS_SCHEMA))
     files = (spark.readStream.schema(FILE_SCHEMA).format("binaryFile").option("pathGlobFilter", "*.parquet")
              .option("maxFilesPerTrigger", str(max_files)).load(source).select("path"))
 
@@ -204,21 +251,8 @@ def start_store_txns_load(spark: SparkSession, source: str, target: str, rejects
             (good if _has_schema(session, row["path"], STORE_TXNS_SCHEMA) else bad).append(row["path"])
         (session.createDataFrame([(path,) for path in bad], "source_file STRING")
          .write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}"))
-        if not good:
-            return
-        fresh = dedupe_by_key(session.read.schema(STORE_TXNS_SCHEMA).parquet(*good), ["transaction_id"]).withColumn(
-            "id_bucket", F.floor(F.col("transaction_id") / F.lit(TXN_ID_BUCKET)))
-        own = (F.col("load_id") == load_id) & (F.col("batch_id") == batch_id)
-        present = (session.read.schema(table_schema).parquet(target)
-                   .where(~own & F.col("id_bucket").isin(touched_keys(fresh, "id_bucket")))
-                   .select("id_bucket", "transaction_id"))
-        fresh = fresh.join(present, ["id_bucket", "transaction_id"], "left_anti")
-        staging = f"{target}-staging/load_id={load_id}/batch_id={batch_id}"
-        fresh.withColumns({"load_id": F.lit(load_id), "batch_id": F.lit(batch_id).cast("long")}).write.mode(
-            "overwrite").parquet(staging)
-        (session.read.schema(fresh.schema.add("load_id", "string").add("batch_id", "long")).parquet(staging)
-         .repartition("id_bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(target))
+        if good:
+            _insert_new(session.read.schema(STORE_TXNS_SCHEMA).parquet(*good), target, "transaction_id", _load_id(checkpoint), batch_id)
 
     return _start(files, checkpoint, available_now, batch_writer=write_batch)
 

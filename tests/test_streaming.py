@@ -36,16 +36,21 @@ def test_dedupe_and_error_extract_survive_restarts(spark, tmp_path):
     out_a, out_b = str(tmp_path / "oa"), str(tmp_path / "ob")
     first = [_log(1, 0, 500), _log(2, 1, 404), _log(3, 2), _log(2, 1, 404)]
     second = [_log(1, 0, 500), _log(4, 3, 503, late_hours=40), _log(5, 4, None)]
+    # A request from months before and its copy in the next file, both later than any watermark.
+    third, fourth = [_log(6, -100_000, 500)], [_log(6, -100_000, 500), _log(2, 1, 404)]
     _land(spark, first, land, jobs.APP_LOGS_SCHEMA)
     _run(jobs.start_dedupe_app_logs(spark, land, out_a, ckpt_a))
     _run(jobs.start_error_log_extract(spark, land, out_b, ckpt_b))
     _land(spark, second, land, jobs.APP_LOGS_SCHEMA)
     _run(jobs.start_dedupe_app_logs(spark, land, out_a, ckpt_a))
     _run(jobs.start_error_log_extract(spark, land, out_b, ckpt_b))
-    _run(jobs.start_dedupe_app_logs(spark, land, out_a, ckpt_a))
-    assert sorted(r.log_id for r in spark.read.parquet(out_a).collect()) == [1, 2, 3, 4, 5]
-    errors = {r.log_id: r.is_error for r in spark.read.parquet(out_b).collect()}
-    assert errors == {1: True, 2: False, 4: True}
+    for rows in (third, fourth):
+        _land(spark, rows, land, jobs.APP_LOGS_SCHEMA)
+        _run(jobs.start_dedupe_app_logs(spark, land, out_a, ckpt_a))
+        _run(jobs.start_error_log_extract(spark, land, out_b, ckpt_b))
+    assert sorted(r.log_id for r in jobs.read_partitioned_table(spark, out_a, jobs.APP_LOGS_SCHEMA).collect()) == [1, 2, 3, 4, 5, 6]
+    errors = {r.log_id: r.is_error for r in jobs.read_partitioned_table(spark, out_b, jobs.ERROR_LOGS_SCHEMA).collect()}
+    assert errors == {1: True, 2: False, 4: True, 6: True}
 
 
 def test_error_counts_close_windows_once(spark, tmp_path):
