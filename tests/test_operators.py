@@ -16,7 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from etlforge.functions.time import MICROS_PER_MINUTE
-from etlforge.operators import merge
+from etlforge.operators import graph, merge
 from etlforge.operators.graph import longest_depth, transitive_closure
 from etlforge.operators.merge import (apply_changes, init_merged_table, merge_into_table,
                                       read_merged_table)
@@ -120,6 +120,22 @@ def test_closure_and_depth_with_cycles(spark):
                      "s": None}
 
 
+def test_closure_of_a_dense_graph_is_held_in_few_rows(spark, monkeypatch):
+    """700 datasets feed one, which feeds 700 others: half a million pairs."""
+    folders = []
+    path_of = graph.scratch_path
+    monkeypatch.setattr(graph, "scratch_path", lambda *a: folders.append(path_of(*a)) or folders[-1])
+    ends = spark.range(700)
+    edges = (ends.select(F.concat(F.lit("in"), "id").alias("src"), F.lit("hub").alias("dst"))
+             .union(ends.select(F.lit("hub"), F.concat(F.lit("out"), "id"))))
+    found = transitive_closure(edges)
+    assert {r.hops: r["count"] for r in found.groupBy("hops").count().collect()} == {1: 1400, 2: 490_000}
+    assert found.distinct().count() == 491_400
+    assert found.where("hops = 2 AND NOT (src LIKE 'in%' AND dst LIKE 'out%')").isEmpty()
+    paths = next(f for f in folders if "graph-paths" in f)
+    assert spark.read.parquet(paths).count() < 5000
+
+
 def test_apply_changes_latest_wins_and_is_idempotent(spark):
     snap = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "c", 30)],
                                  "id int, v string, ts int")
