@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from etlforge.llm.components import connected_components
 from etlforge.llm.tokens import following, hash_tokens, mix, words_only
-from etlforge.session import discard, saved
+from etlforge.session import discard, free_shuffles, saved
 
 # Prefix lengths at which a tree is looked at, from wide regions to narrow ones.
 DEPTHS = (3, 5, 8)
@@ -21,8 +21,6 @@ TREES = 16
 CROWDED, CROWDED_INSIDE = 20, 8
 # Bits of the fixed-size filter that says whose texts are read again.
 FILTER_BITS = 23
-# Bytes of text from which shared shingles are learned.
-SAMPLED_BYTES = 50_000_000
 SIGNED = "set_id binary, n_shingles long, signature binary, rare array<long>"
 
 
@@ -56,35 +54,37 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return signed
 
 
-def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several texts of a sample share, in ascending order, and their counts.
+def shingle_levels(docs: DataFrame, width: int) -> np.ndarray:
+    """How common shingles are in all texts: four times the binary logarithm of their count, 0 up to 4 texts.
 
-    They only order the shingles of a text; what the sample misses costs time, not links.
+    The array has a cell for each value of a hash's first ``FILTER_BITS`` bits,
+    so its size does not grow with the table; the most common shingle of a cell
+    speaks for it.
     """
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for values in shingle_sets(batch["text"], width):
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64))], names=["shingle"])
+            for at in range(0, len(batch), 500):
+                sets = list(shingle_sets(batch["text"].slice(at, 500), width))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], names=["shingle"])
 
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sample = docs.sample(SAMPLED_BYTES / size, seed=7) if size > SAMPLED_BYTES else docs
-    found = (sample.select("text").mapInArrow(explode, "shingle long").groupBy("shingle")
-             .agg(F.count("*").cast("int").alias("n")).where("n > 4").toArrow())
-    values, counts = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(values)
-    return np.append(values[order], np.uint64(2 ** 64 - 1)), np.append(counts[order], np.int32(0))
+    found = (docs.select("text").mapInArrow(explode, "shingle long").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 4")
+             .groupBy(F.shiftrightunsigned("shingle", 64 - FILTER_BITS).cast("int").alias("cell"))
+             .agg(F.least(4 * F.log2(F.max("n")), F.lit(127)).cast("byte").alias("level")).toArrow())
+    levels = np.zeros(1 << FILTER_BITS, np.int8)
+    levels[found["cell"].to_numpy()] = found["level"].to_numpy()
+    free_shuffles(docs.sparkSession)
+    return levels
 
 
-def _rarest(values: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+def _rarest(values: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
     """The shingles, rarest first, of which a set must share one with any larger set that is alike."""
-    at = np.searchsorted(common[0], values)
-    seen = np.where(common[0][at] == values, common[1][at], 0)
+    seen = levels[values >> np.uint64(64 - FILTER_BITS)]
     return values[np.argsort(seen, kind="stable")[:len(values) + 1 + -percent * len(values) // 100]].view(np.int64)
 
 
 def sign_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row of ``docs`` (id, text): the identity, size, MinHash signature and rarest shingles of its set."""
-    shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
+    shared = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, width))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from etlforge.llm import chat, katz, language_model, mixing, packing, quality_model, quality_rules, tokens, topk, url_filter
-from etlforge.llm.near_duplicates import near_duplicate_groups
+from etlforge.llm.near_duplicates import near_duplicate_groups, shingle_levels, shingle_sets
 
 TOKENIZER = "word_bpe_49k.json"
 DOCS = "doc_id long, text string, source string, score double, row string, kept string"
@@ -46,6 +46,16 @@ def test_token_hashes_stand_for_lower_cased_words():
     assert len(set(known.values())) == len(known)
 
 
+def test_shingles_of_all_texts_are_counted(spark):
+    texts = [(i, f"one passage in every text {i} {i} {i}") for i in range(3000)]
+    levels = shingle_levels(spark.createDataFrame(texts, "id long, text string").repartition(7), 4)
+    shared, = shingle_sets(pa.array(["one passage in every"]), 4)
+    alone, = shingle_sets(pa.array(["2999 2999 2999"]), 4)
+    assert levels[shared >> np.uint64(41)].tolist() == [46]  # 4 * log2(3000), rounded down
+    assert levels[alone >> np.uint64(41)].tolist() == [0]
+    assert np.count_nonzero(levels) == 2
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = random.Random(2)
     rows, texts = [], [prose(rng, n) for n in (60, 90, 200)]
