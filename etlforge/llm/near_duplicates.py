@@ -21,6 +21,8 @@ TREES = 16
 CROWDED, CROWDED_INSIDE = 20, 8
 # Bits of the fixed-size filter that says whose texts are read again.
 FILTER_BITS = 23
+# How many counts of shingles are sent together.
+BLOCK = 1 << 17
 SIGNED = "set_id binary, n_shingles long, signature binary, rare array<long>"
 
 
@@ -58,22 +60,38 @@ def shingle_levels(docs: DataFrame, width: int) -> np.ndarray:
     """How common shingles are in all texts: four times the binary logarithm of their count, 0 up to 4 texts.
 
     The array has a cell for each value of a hash's first ``FILTER_BITS`` bits,
-    so its size does not grow with the table; the most common shingle of a cell
-    speaks for it.
+    so its size does not grow with the table.  The shingles of a cell are
+    counted together, and common ones stand out from the mean.  Each task
+    counts its own texts and sends blocks of counts, not shingles.
     """
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << FILTER_BITS, np.uint32)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 sets = list(shingle_sets(batch["text"].slice(at, 500), width))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], names=["shingle"])
-
-    found = (docs.select("text").mapInArrow(explode, "shingle long").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 4")
-             .groupBy(F.shiftrightunsigned("shingle", 64 - FILTER_BITS).cast("int").alias("cell"))
-             .agg(F.least(4 * F.log2(F.max("n")), F.lit(127)).cast("byte").alias("level")).toArrow())
-    levels = np.zeros(1 << FILTER_BITS, np.int8)
-    levels[found["cell"].to_numpy()] = found["level"].to_numpy()
+                np.add.at(counts, np.concatenate(sets) >> np.uint64(64 - FILTER_BITS), np.uint32(1))
+        for number, block in enumerate(counts.reshape(-1, BLOCK)):
+            while block.any():  # a second time for counts beyond 16 bits
+                part = np.minimum(block, 0xFFFF).astype("<u2")
+                block -= part
+                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([part.tobytes()])], names=["block", "counts"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for number, part in zip(batch["block"].to_pylist(), batch["counts"]):
+                sums.setdefault(number, np.zeros(BLOCK, np.int64))
+                sums[number] += np.frombuffer(part.as_buffer(), "<u2")
+        levels = [np.where(n > 4, np.minimum(4 * np.log2(np.maximum(n, 1)), 127), 0).astype(np.int8).tobytes() for n in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], names=["block", "levels"])
+
+    found = (docs.select("text").mapInArrow(count, "block int, counts binary").repartition("block")
+             .mapInArrow(total, "block int, levels binary").toArrow())
+    levels = np.zeros(1 << FILTER_BITS, np.int8).reshape(-1, BLOCK)
+    for number, part in zip(found["block"].to_pylist(), found["levels"].to_pylist()):
+        levels[number] = np.frombuffer(part, np.int8)
     free_shuffles(docs.sparkSession)
-    return levels
+    return levels.reshape(-1)
 
 
 def _rarest(values: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
@@ -171,34 +189,16 @@ def missed_pairs(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     grouped = (sets.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
                .select("id", F.coalesce("component", "id").alias("component"), F.col("n_shingles").alias("size"), "rare")
                .transform(saved, "text-step"))
-    cells = (grouped.select("component", F.explode("rare").alias("shingle"))
-             .groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-             .select(F.shiftrightunsigned("shingle", 64 - FILTER_BITS).cast("int").alias("cell"))
-             .distinct().toArrow()["cell"].to_numpy())
-    wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[cells] = True
-    packed = sets.sparkSession.sparkContext.broadcast(np.packbits(wanted))
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = packed.value
-        for batch in batches:
-            rare = batch["rare"]
-            values, lengths = rare.flatten().to_numpy(), np.diff(rare.offsets.to_numpy())
-            cell = values.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-            kept = np.flatnonzero((bits[cell >> np.uint64(3)] >> (np.uint8(7) - (cell & np.uint64(7)).astype(np.uint8))) & 1)
-            row = np.repeat(np.arange(len(batch)), lengths)[kept]
-            first = np.cumsum(lengths) - lengths
-            rows = batch.select(["id", "component", "size"]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(kept - first[row]), pa.array(values[kept])],
-                                             names=["id", "component", "size", "at", "shingle"])
-
-    kind = sets.schema["id"].dataType.simpleString()
-    rows = grouped.mapInArrow(spread, f"id {kind}, component {kind}, size long, at long, shingle long").transform(saved, "text-step")
+    spread = grouped.select("id", "component", "size", F.posexplode("rare").alias("at", "shingle"))
+    shared = (spread.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+              .select("shingle").transform(saved, "text-step"))
+    free_shuffles(sets.sparkSession)
+    rows = spread.join(shared, "shingle").transform(saved, "text-step")
     counts = rows.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     largest = (counts.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("groups"))
                .where("groups > 1"))
     marked = rows.join(largest, "shingle").withColumn("inside", F.col("component") == F.col("largest")).transform(saved, "text-step")
-    discard(grouped, rows)
+    discard(grouped, shared, rows)
     # Of two sets, the smaller one shares a shingle even earlier.
     small = marked.where((F.col("size") - F.col("at")) * (100 + percent) >= 2 * percent * F.col("size")).alias("x")
     large = marked.alias("y")
@@ -315,11 +315,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                .select(F.least("a", -F.col("b")).alias("a"), F.greatest("a", -F.col("b")).alias("b")).distinct())
     links = _confirm(closest, docs, width, percent, repeats)
     groups = connected_components(links)
-    group_of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-    apart = (pairs.join(closest, ["a", "b"], "left_anti").join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
-             .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b").transform(saved, "text-step"))
-    if not apart.isEmpty():
-        groups = connected_components(links.union(_confirm(apart, docs, width, percent, repeats)))
+    # The likeliest pair between two groups comes first; where it links them, the others need no comparison.
+    tried = closest
+    for likeliest in (True, False):
+        group_of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
+        apart = (pairs.join(tried, ["a", "b"], "left_anti").join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+                 .select("a", "b", "likeness", F.coalesce("group_a", "a").alias("left"), F.coalesce("group_b", "b").alias("right"))
+                 .where("left <> right"))
+        if likeliest:
+            apart = (apart.groupBy(F.least("left", "right"), F.greatest("left", "right"))
+                     .agg(F.max(F.struct("likeness", "a", "b")).alias("pair")).select("pair.*"))
+        apart = apart.select("a", "b").transform(saved, "text-step")
+        if apart.isEmpty():
+            break
+        tried = tried.union(apart)
+        links = links.union(_confirm(apart, docs, width, percent, repeats))
+        groups = connected_components(links)
     sharing = missed_pairs(distinct, groups, percent)
     # Pairs that only share a rare shingle go before whole sets are sent; that a link
     # stays this far below its similarity is less likely than two equal 64-bit hashes.

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from etlforge.llm import chat, katz, language_model, mixing, packing, quality_model, quality_rules, tokens, topk, url_filter
+from etlforge.llm import chat, katz, language_model, mixing, near_duplicates, packing, quality_model, quality_rules, tokens, topk, url_filter
 from etlforge.llm.near_duplicates import near_duplicate_groups, shingle_levels, shingle_sets
 
 TOKENIZER = "word_bpe_49k.json"
@@ -56,6 +56,15 @@ def test_shingles_of_all_texts_are_counted(spark):
     assert np.count_nonzero(levels) == 2
 
 
+def test_counting_shingles_sends_counts_only(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 1 << 22)
+    texts = spark.createDataFrame([(" ".join(f"w{i}x{j}" for j in range(300)),) for i in range(200)], "text string").repartition(2)
+    sent, send = [], type(texts).repartition
+    monkeypatch.setattr(type(texts), "repartition", lambda table, *keys: sent.append(table) or send(table, *keys))
+    shingle_levels(texts, 4)
+    assert sent[0].count() <= 2 * 2  # blocks by tasks, for 59,400 shingles
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = random.Random(2)
     rows, texts = [], [prose(rng, n) for n in (60, 90, 200)]
