@@ -10,12 +10,9 @@ frames it is asked for.
 from __future__ import annotations
 
 import os
-import re
 import struct
-from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -28,60 +25,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from etlforge.llm.word_tokens import word_tokens
 from etlforge.session import saved
 
 # The seekable format: a skippable frame's head, a table entry (sizes and
 # checksum of a frame), and the table's end (frames, flags, magic number).
 SKIPPABLE, ENTRY, END = struct.Struct("<II"), struct.Struct("<III"), struct.Struct("<IBI")
 SKIPPABLE_MAGIC, TABLE_MAGIC, END_MAGIC, WITH_CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
-CACHED_WORDS = 600_000
-# Where punctuation follows a letter, most tokenizers begin a new part.
-WORD_END = re.compile(r"(?<=[a-z])(?=[.,;:!?])")
 FILES = "file string, first_id {kind}, last_id {kind}, n_documents long, n_ids long"
 
 
-class WordTokens(dict):
-    """Token ids of words as little-endian integers of ``width`` bytes.
-
-    For tokenizers that drop white space and join nothing across it: a text's
-    ids are those of its words.  The words of a batch that are not known yet
-    are tokenised together, each once.  Where the tokenizer also ignores case
-    and parts punctuation from the word before it, such words count as one.
-    """
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.parts_words = self._ids(["Word, Of"]) == self._ids(["word , of"])
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [array("H" if self.width == 2 else "I", word.ids).tobytes() for word in found]
-
-    def _words(self, text: str) -> list[str]:
-        if self.parts_words:
-            # Names of special tokens, as in <|name|>, keep their case; beyond ASCII, lower() may differ
-            text = WORD_END.sub(" ", text.lower() if text.isascii() and "<|" not in text else text)
-        return text.replace("\n", " ").split(" ")
-
-    def of(self, texts: list[str]) -> Iterator[bytes]:
-        words = [self._words(text) for text in texts]
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        new = [word for word in set().union(*words) if word not in self]
-        for at in range(0, len(new), 10_000):
-            self.update(zip(new[at:at + 10_000], self._ids(new[at:at + 10_000])))
-        return (b"".join(map(self.__getitem__, text)) for text in words)
-
-
-@lru_cache(maxsize=1)
-def word_tokens(path: str) -> WordTokens:
-    return WordTokens(path)
-
-
 def checksum(content: bytes) -> int:
     return xxhash.xxh64_intdigest(content) & 0xFFFFFFFF
 

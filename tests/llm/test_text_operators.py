@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from etlforge.llm import chat, katz, language_model, mixing, near_duplicates, packing, quality_model, quality_rules, tokens, topk, url_filter
+from etlforge.llm import chat, katz, language_model, mixing, near_duplicates, packing, quality_model, quality_rules, tokens, topk, url_filter, word_tokens
 from etlforge.llm.near_duplicates import near_duplicate_groups, shingle_levels, shingle_sets
 
 TOKENIZER = "word_bpe_49k.json"
@@ -118,6 +118,17 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark, tmp_path):
     assert sorted(r.text or "" for r in got.collect()) == sorted(["", a, b, c, d])
 
 
+def test_words_skip_the_pattern_and_keep_their_tokens():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    rng, known = random.Random(5), word_tokens.WordTokens(path)
+    # Made-up strings of letters, signs and pieces of special names
+    texts = ["", "a", "Ünï-cödé 12ab!!", "<|endoftext|>x"] + ["".join(
+        rng.choice("aAzZ09'.,;<|>&éÉßÿ×÷µªİſ\u0301K \n\t_-#~`^") for _ in range(rng.randint(0, 40))) for _ in range(3000)]
+    assert known.knows_plain
+    for text, ids in zip(texts, known.of(texts), strict=True):
+        assert np.frombuffer(ids, f"<u{known.width}").tolist() == known.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_sequences_give_every_document_back(spark):
     from tokenizers import Tokenizer
 
