@@ -111,7 +111,8 @@ def _insert_new(rows: DataFrame, target: str, key: str, load_id: str, batch_id:
         {"load_id": F.lit(load_id), "batch_id": F.lit(batch_id).cast("long")})
     staging = f"{target}-staging/load_id={load_id}/batch_id={batch_id}"
     fresh.write.mode("overwrite").parquet(staging)
-    (spark.read.schema(fresh.schema).parquet(staging).repartition("id_bucket").write.mode("overwrite")
+    # Rebalancing gathers the rows of a partition, and splits a large one over several tasks
+    (spark.read.schema(fresh.schema).parquet(staging).hint("rebalance", F.col("id_bucket")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(target))
 
 

@@ -105,6 +105,21 @@ def test_incremental_load_inserts_each_transaction_once(spark, tmp_path):
     assert sorted(r.transaction_id for r in again.collect()) == [1, 2, 3, 5]
 
 
+def test_many_new_rows_of_one_id_range_are_shared_by_several_tasks(spark, tmp_path):
+    land, out = str(tmp_path / "in"), tmp_path / "out"
+    (spark.range(60_000).selectExpr("id AS transaction_id", "hash(id) * 1L AS product_id", "1 AS store_id", "hash(id, 1) AS quantity",
+                                    "CAST(1 AS DECIMAL(12,2)) AS sales_amount", "sha(string(id)) AS currency", "'web' AS channel",
+                                    "DATE'2024-06-01' AS transaction_date", "TIMESTAMP'2024-06-01 12:00:00' AS loaded_at")
+     .coalesce(1).write.parquet(land))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100kb")
+    try:
+        _run(jobs.start_store_txns_load(spark, land, str(out), str(tmp_path / "rej"), str(tmp_path / "ck")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert jobs.read_partitioned_table(spark, str(out), jobs.STORE_TXNS_SCHEMA).count() == 60_000
+    assert len(list(out.glob("id_bucket=0/**/*.parquet"))) > 1
+
+
 def test_sales_table_without_rows_can_be_read(spark, tmp_path):
     land, out = str(tmp_path / "in"), str(tmp_path / "out")
     spark.createDataFrame([], "other int").coalesce(1).write.parquet(land)
