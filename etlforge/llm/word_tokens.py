@@ -11,7 +11,8 @@ from itertools import pairwise
 
 import numpy as np
 
-CACHED_WORDS = 600_000
+# Texts and cached words are what a task holds; a machine runs several tasks.
+CACHED_WORDS, TEXTS = 300_000, 100
 # Where punctuation follows a letter, most tokenizers begin a new part.
 WORD_END = re.compile(r"(?<=[a-z])(?=[.,;:!?])")
 # Words of Latin letters, digits and punctuation, whose parts are plain to see.
@@ -76,8 +77,8 @@ class WordTokens(dict):
         return text.replace("\n", " ").split(" ")
 
     def of(self, texts: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(texts), 500):
-            words = [self._words(text) for text in texts[first:first + 500]]
+        for first in range(0, len(texts), TEXTS):
+            words = [self._words(text) for text in texts[first:first + TEXTS]]
             if len(self) > CACHED_WORDS:
                 self.clear()
             new = [word for word in set().union(*words) if word not in self]

@@ -129,6 +129,13 @@ def test_words_skip_the_pattern_and_keep_their_tokens():
         assert np.frombuffer(ids, f"<u{known.width}").tolist() == known.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_few_words_stay_in_memory(monkeypatch):
+    monkeypatch.setattr(word_tokens, "CACHED_WORDS", 2000)
+    known = word_tokens.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    texts = [" ".join(f"w{i}x{j}" for j in range(50)) for i in range(1000)]
+    assert max(len(known) for _ in known.of(texts)) <= 2000 + 100 * 50
+
+
 def test_packed_sequences_give_every_document_back(spark):
     from tokenizers import Tokenizer
 
