@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from etlforge.llm.tokens import hash_tokens, mix, words_only
+from etlforge.llm.tokens import SEED, hash_tokens, mix, words_only
 from etlforge.session import discard, free_shuffles, saved
 
 # Hashes that stand for the end of a text, and for its start as a context.
@@ -21,12 +21,14 @@ RELIABLE = 5
 
 
 def word_pairs(docs: DataFrame, part: int, parts: int) -> DataFrame:
-    """How often each word follows each other in each text: id, context, word, n.
+    """How often each word follows each other in each text: id, pair, context, n.
 
     ``docs`` has ``id`` and ``text``; without ``id``, texts are counted
-    together.  Words are 64-bit hashes.  Every text ends with a word of its
-    own, so an empty text has one pair.  Only contexts of one of ``parts``
-    equal ranges of hashes are returned.
+    together.  Words, contexts and pairs are 64-bit hashes, and ``word_of``
+    gets a pair's word back, so that one number is enough to sort and join
+    pairs by.  Every text ends with a word of its own, so an empty text has
+    one pair.  Only contexts of one of ``parts`` equal ranges of hashes are
+    returned.
     """
     apart = "id" in docs.columns
 
@@ -39,20 +41,27 @@ def word_pairs(docs: DataFrame, part: int, parts: int) -> DataFrame:
                 word = np.insert(hashes, bounds[1:], END)
                 context = np.roll(word, 1)
                 context[bounds[:-1] + texts] = START
-                mine = np.flatnonzero((mix(context) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32) == part)
-                context, word = context[mine], word[mine]
+                context = mix(context)
+                mine = np.flatnonzero((context >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32) == part)
+                context = context[mine]
+                pair = word[mine] ^ context
                 text = np.repeat(texts, np.diff(bounds) + 1)[mine] if apart else np.zeros(len(mine), np.int64)
-                # Equal pairs of a text share a hash, so sorting by it brings them together.
-                order = np.argsort(mix(mix(context) + word) + text.astype(np.uint64))
-                text, context, word = text[order], context[order], word[order]
-                differs = (context[1:] != context[:-1]) | (word[1:] != word[:-1]) | (text[1:] != text[:-1])
-                new = np.flatnonzero(np.r_[np.ones(min(len(word), 1), bool), differs])
-                found = {"context": pa.array(context[new].view(np.int64)), "word": pa.array(word[new].view(np.int64)),
-                         "n": pa.array(np.diff(np.r_[new, len(word)]).astype(np.int32))}
+                # Equal pairs of a text share a number, so sorting by it brings them together.
+                order = np.argsort(pair + text.astype(np.uint64) * np.uint64(SEED) if apart else pair)
+                text, context, pair = text[order], context[order], pair[order]
+                differs = (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])
+                new = np.flatnonzero(np.r_[np.ones(min(len(pair), 1), bool), differs])
+                found = {"pair": pa.array(pair[new].view(np.int64)), "context": pa.array(context[new].view(np.int64)),
+                         "n": pa.array(np.diff(np.r_[new, len(pair)]).astype(np.int32))}
                 yield pa.RecordBatch.from_pydict({"id": rows["id"].take(pa.array(text[new])), **found} if apart else found)
 
     own = f"id {docs.schema['id'].dataType.simpleString()}, " if apart else ""
-    return docs.mapInArrow(pairs, own + "context long, word long, n int")
+    return docs.mapInArrow(pairs, own + "pair long, context long, n int")
+
+
+def word_of(pair: str = "pair", context: str = "context") -> Column:
+    """The hash of a pair's word."""
+    return F.col(pair).bitwiseXOR(F.col(context))
 
 
 def good_turing(classes: dict[int, int]) -> dict[int, float]:
@@ -75,9 +84,9 @@ def good_turing(classes: dict[int, int]) -> dict[int, float]:
 class KatzModel:
     """Tables of the model.
 
-    ``words``: word, count, chance.  ``pairs``: context, word, chance and the
-    word's own count, in one table for each range of contexts.  ``contexts``:
-    context, backoff.  ``unknown`` is the chance of all words never seen,
+    ``words``: word, count, chance.  ``pairs``: pair, score (the log10 of its
+    chance) and the word's own count, in one table for each range of contexts.
+    ``contexts``: context, backoff.  ``unknown`` is the chance of all words never seen,
     which count as one.  For every context the chances of all words and of the
     unknown one sum to 1.
     """
@@ -102,20 +111,20 @@ class KatzModel:
         size = F.lit(float(self.tokens + self.words.count() + 1))
         n, base = F.col("n"), F.log10((F.coalesce("count", F.lit(0)) + 1) / size)
         sums = [F.sum("n").alias("n"), F.sum(F.when(F.col("count").isNotNull(), n).otherwise(0)).alias("known"),
-                F.sum(n * base).alias("base"), F.sum(n * F.log10("chance")).alias("full")]
+                F.sum(n * base).alias("base"), F.sum(n * F.col("score")).alias("full")]
         found = []
         for part, pairs in enumerate(self.pairs):
             # Seen pairs add up by text at once; only the others keep their words.
-            unseen = lambda name: F.when(F.col("chance").isNull(), F.col(name)).alias(name)
-            found.append(word_pairs(texts, part, len(self.pairs)).join(pairs, ["context", "word"], "left")
-                         .groupBy("id", unseen("context"), unseen("word")).agg(*sums).transform(saved, "pair-scores"))
+            unseen = lambda name: F.when(F.col("score").isNull(), F.col(name)).alias(name)
+            found.append(word_pairs(texts, part, len(self.pairs)).join(pairs, "pair", "left")
+                         .groupBy("id", unseen("pair"), unseen("context")).agg(*sums).transform(saved, "pair-scores"))
             free_shuffles(docs.sparkSession)
         rows = reduce(DataFrame.union, found)
         chance = F.coalesce("backoff", F.lit(1.0)) * F.coalesce("alone", F.lit(self.unknown))
-        backed_off = (rows.where("word IS NOT NULL").select("id", "context", "word", "n")
+        backed_off = (rows.where("pair IS NOT NULL").select("id", "context", word_of().alias("word"), "n")
                       .join(self.words.withColumnRenamed("chance", "alone"), "word", "left").join(self.contexts, "context", "left")
-                      .withColumn("chance", chance).groupBy("id").agg(*sums))
-        return (rows.where("word IS NULL").select("id", "n", "known", "base", "full").union(backed_off).groupBy(F.col("id").alias(id_col))
+                      .withColumn("score", F.log10(chance)).groupBy("id").agg(*sums))
+        return (rows.where("pair IS NULL").select("id", "n", "known", "base", "full").union(backed_off).groupBy(F.col("id").alias(id_col))
                 .agg(F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("full").alias("score")))
 
 
@@ -138,24 +147,28 @@ def fit_katz(docs: DataFrame, text_col: str = "text", passes: int = 6) -> KatzMo
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     counts = []
     for part in range(passes):
-        counts.append(word_pairs(texts, part, passes).groupBy("context", "word").agg(F.sum("n").alias("count")).transform(saved, "pair-counts"))
+        counts.append(word_pairs(texts, part, passes).groupBy("pair", "context").agg(F.sum("n").alias("n")).transform(saved, "pair-counts"))
         free_shuffles(docs.sparkSession)
     pairs = reduce(DataFrame.union, counts)
-    words = pairs.groupBy("word").agg(F.sum("count").alias("count")).transform(saved, "word-counts")
+    words = pairs.groupBy(word_of().alias("word")).agg(F.sum("n").alias("count")).transform(saved, "word-counts")
     tokens, once = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") == 1, 1))).first()
     unknown = min(max(once, 1) / max(tokens, 1), 0.5) if tokens else 1.0
-    words = words.withColumn("chance", F.col("count") / F.lit(float(max(tokens, 1))) * (1 - unknown))
-    classes = {r["count"]: r["n"] for r in pairs.where(F.col("count") <= RELIABLE + 1).groupBy("count").agg(F.count("*").alias("n")).collect()}
+    alone = F.col("count") / F.lit(float(max(tokens, 1))) * (1 - unknown)
+    words = words.withColumn("chance", alone)
+    classes = {r["n"]: r["pairs"] for r in pairs.where(F.col("n") <= RELIABLE + 1).groupBy("n").agg(F.count("*").alias("pairs")).collect()}
     kept = _discounted(F.col("n"), good_turing(classes))
     chances, contexts = [], []
     for part in counts:
-        seen = part.withColumnRenamed("count", "n").join(words, "word").withColumn("kept", kept)
-        sums = seen.groupBy("context").agg(F.sum("n").alias("total"), F.sum("kept").alias("all_kept"), F.sum("chance").alias("covered"))
+        # With the words' own counts, which say how likely each is alone
+        seen = (part.withColumn("word", word_of()).join(words.select("word", "count"), "word").select("pair", "context", "n", "count")
+                .transform(saved, "counted-pairs"))
+        discard(part)
+        sums = seen.groupBy("context").agg(F.sum("n").alias("total"), F.sum(kept).alias("all_kept"), F.sum(alone).alias("covered"))
         # A context whose pairs are all trusted frees nothing; it keeps half a count back.
         total = F.when(F.col("all_kept") < F.col("total"), F.col("total")).otherwise(F.col("all_kept") + 0.5)
         contexts.append(sums.select("context", total.alias("total"), ((1 - F.col("all_kept") / total) / (1 - F.col("covered"))).alias("backoff"))
                         .transform(saved, "contexts"))
-        chances.append(seen.join(contexts[-1], "context").select("context", "word", "count", (F.col("kept") / F.col("total")).alias("chance"))
+        chances.append(seen.join(contexts[-1], "context").select("pair", "count", F.log10(kept / F.col("total")).alias("score"))
                        .transform(saved, "pair-chances"))
-        discard(part)
+        discard(seen)
     return KatzModel(words, chances, reduce(DataFrame.union, contexts).select("context", "backoff"), unknown, tokens)

@@ -326,6 +326,16 @@ def test_katz_scores_match_a_plain_model(spark):
         assert got[i].score == pytest.approx(sum(np.log10(chance(c, w)) for c, w in zip(["<s>", *words], words)))
 
 
+def test_word_pairs_are_single_numbers_that_give_their_words_back(spark):
+    table = spark.createDataFrame([(1, "a b A b"), (2, "b a"), (3, None)], "id long, text string")
+    rows = [r for part in range(3) for r in katz.word_pairs(table, part, 3).withColumn("word", katz.word_of()).collect()]
+    a, b = tokens.hash_tokens(pa.array(["a b"]), tokens.words_only())[0].view(np.int64).tolist()
+    end = int(katz.END)
+    assert sorted((r.id, r.word, r.n) for r in rows) == sorted([
+        (1, a, 1), (1, b, 2), (1, a, 1), (1, end, 1), (2, b, 1), (2, a, 1), (2, end, 1), (3, end, 1)])
+    assert len({r.pair for r in rows}) == len({(r.context, r.word) for r in rows}) == 7
+
+
 def test_katz_without_texts_to_learn_from(spark):
     table = docs(spark, [(1, "a b", "a"), (2, None, "a")])
     model = katz.fit_katz(table.limit(0), passes=2)
